@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgrid.plans import reports
+import datetime as dt
+
+from staffgrid.plans import analytics, quality, reports
 from staffgrid.sources.tables import Tables
 
 
@@ -92,3 +94,106 @@ def roster_filter_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_change_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.latest_change_by_type(_t(spark, tables_dir))
+
+
+# Analytics -----------------------------------------------------------------
+
+AS_OF_DATE = dt.date(2026, 1, 1)
+
+
+def headcount_by_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.headcount_by_tenant(_t(spark, tables_dir))
+
+
+def joiners_and_leavers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.joiners_and_leavers_by_month(_t(spark, tables_dir))
+
+
+def probation_due(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.probation_due(_t(spark, tables_dir), as_of=AS_OF_DATE)
+
+
+def leave_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.leave_balances(_t(spark, tables_dir))
+
+
+def change_volume_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.change_volume_by_month(_t(spark, tables_dir))
+
+
+def manager_span_of_control(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.manager_span_of_control(_t(spark, tables_dir))
+
+
+def employees_by_posting_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.employees_by_posting_state(_t(spark, tables_dir))
+
+
+def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.status_transition_counts(_t(spark, tables_dir))
+
+
+def tenure_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.tenure_percentiles(_t(spark, tables_dir), as_of=AS_OF_DATE)
+
+
+def approx_distinct_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_distinct_identifiers(_t(spark, tables_dir))
+
+
+def approx_tenure_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_tenure_quantiles(_t(spark, tables_dir), as_of=AS_OF_DATE)
+
+
+def approx_most_changed_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.approx_most_changed_employees(_t(spark, tables_dir))
+
+
+# Data quality ---------------------------------------------------------------
+
+def stored_identifier_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.stored_identifier_duplicates(_t(spark, tables_dir))
+
+
+def employee_number_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.employee_number_collisions(_t(spark, tables_dir))
+
+
+def dangling_manager_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dangling_manager_references(_t(spark, tables_dir))
+
+
+def orphan_mapping_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_mapping_rows(_t(spark, tables_dir))
+
+
+def login_status_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.login_status_mismatch(_t(spark, tables_dir))
+
+
+def saturday_flag_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.saturday_flag_mismatch(_t(spark, tables_dir))
+
+
+def inactive_posting_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.inactive_posting_assignments(_t(spark, tables_dir))
+
+
+def inconsistent_status_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.inconsistent_status_flags(_t(spark, tables_dir))
+
+
+def duplicate_change_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_change_log_rows(_t(spark, tables_dir))
+
+
+def unmatched_shift_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unmatched_shift_codes(_t(spark, tables_dir))
+
+
+def stored_employee_field_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.stored_employee_field_checks(_t(spark, tables_dir))
+
+
+def missing_values_by_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.missing_values_by_tenant(_t(spark, tables_dir))
