@@ -26,14 +26,14 @@ def format_datetime(c: Column | str) -> Column:
 def parse_iso_date(c: Column | str) -> Column:
     """A real calendar date written exactly ``yyyy-MM-dd``, else NULL (so 31 June is NULL)."""
     c = _c(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, F.lit(DATE_FORMAT)))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, DATE_FORMAT))
 
 
 def parse_request_date(c: Column | str) -> Column:
     """A real calendar date written ``yyyy-MM-dd`` or ``yyyy/MM/dd``, else NULL."""
     c = _c(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, F.lit(DATE_FORMAT))).when(
-        c.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"), F.try_to_date(c, F.lit("yyyy/MM/dd")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, DATE_FORMAT)).when(
+        c.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"), F.try_to_date(c, "yyyy/MM/dd"))
 
 
 def month_end(year: int, month: int) -> Column:

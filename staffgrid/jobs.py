@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
 
-from staffgrid.plans import analytics, quality, reports
+from staffgrid.plans import analytics, quality, reports, validation
+from staffgrid.sources.requests import load_change_requests
 from staffgrid.sources.tables import Tables
 
 
@@ -197,3 +198,53 @@ def stored_employee_field_checks(spark: SparkSession, tables_dir: str) -> DataFr
 
 def missing_values_by_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.missing_values_by_tenant(_t(spark, tables_dir))
+
+
+# Requests and validation ----------------------------------------------------
+
+def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_change_requests(_t(spark, tables_dir).change_requests)
+
+
+def load_change_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _requests(spark, tables_dir)
+
+
+def validate_new_hires(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_new_hires(_requests(spark, tables_dir))
+
+
+def validate_personal_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_personal_requests(_requests(spark, tables_dir))
+
+
+def validate_work_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_work_requests(_requests(spark, tables_dir))
+
+
+def validate_bank_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_bank_requests(_requests(spark, tables_dir))
+
+
+def validate_status_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_status_requests(_requests(spark, tables_dir))
+
+
+def validate_key_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_key_requests(_requests(spark, tables_dir))
+
+
+def check_request_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.check_request_dates(_requests(spark, tables_dir), as_of=AS_OF_DATE)
+
+
+def find_duplicate_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.find_duplicate_claims(_t(spark, tables_dir), _requests(spark, tables_dir))
+
+
+def normalize_new_hire_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.normalize_new_hire_text(_requests(spark, tables_dir))
+
+
+def resolve_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.resolve_code_lists(_t(spark, tables_dir), _requests(spark, tables_dir))
