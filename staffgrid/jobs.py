@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
 
-from staffgrid.plans import analytics, quality, reports, validation
+from staffgrid.plans import analytics, changes, quality, reports, validation
 from staffgrid.sources.requests import load_change_requests
 from staffgrid.sources.tables import Tables
 
@@ -248,3 +248,40 @@ def normalize_new_hire_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.resolve_code_lists(_t(spark, tables_dir), _requests(spark, tables_dir))
+
+
+# Batch changes ----------------------------------------------------------------
+
+AS_OF_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
+
+
+def onboard_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.onboard_employees(_t(spark, tables_dir), _requests(spark, tables_dir), AS_OF_TIME).outcomes
+
+
+def apply_personal_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.apply_personal_changes(_t(spark, tables_dir), _requests(spark, tables_dir), AS_OF_TIME).outcomes
+
+
+def apply_work_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.apply_work_changes(_t(spark, tables_dir), _requests(spark, tables_dir), AS_OF_TIME).outcomes
+
+
+def apply_bank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.apply_bank_changes(_t(spark, tables_dir), _requests(spark, tables_dir), AS_OF_TIME).outcomes
+
+
+def apply_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.apply_status_changes(_t(spark, tables_dir), _requests(spark, tables_dir), AS_OF_TIME).outcomes
+
+
+def assign_managers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.assign_managers(_t(spark, tables_dir), _requests(spark, tables_dir)).outcomes
+
+
+def unassign_managers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.unassign_managers(_t(spark, tables_dir), _requests(spark, tables_dir)).outcomes
+
+
+def soft_delete_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.soft_delete_employees(_t(spark, tables_dir), _requests(spark, tables_dir), AS_OF_TIME).outcomes
