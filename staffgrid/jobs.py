@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
 
-from staffgrid.plans import analytics, changes, quality, reports, validation
+from staffgrid.plans import analytics, changes, hierarchy, quality, reports, validation
 from staffgrid.sources.requests import load_change_requests
 from staffgrid.sources.tables import Tables
 
@@ -285,3 +285,17 @@ def unassign_managers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def soft_delete_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.soft_delete_employees(_t(spark, tables_dir), _requests(spark, tables_dir), AS_OF_TIME).outcomes
+
+
+# Reporting lines ----------------------------------------------------------------
+
+def reporting_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.reporting_chains(_t(spark, tables_dir))
+
+
+def reporting_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.reporting_cycles(_t(spark, tables_dir))
+
+
+def total_reports_under_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.total_reports_under_manager(_t(spark, tables_dir))

@@ -45,3 +45,24 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder iterative jobs write to.
+
+    Uses ``spark.checkpoint.dir`` (or one already set on the context). When
+    neither is set and Spark runs in local mode, a fresh folder is made under
+    the system temporary directory; on a cluster the setting is required,
+    because a machine-local folder does not survive the loss of an executor.
+    """
+    current = checkpoint_dir(spark)
+    if current:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(current)
+        return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="staffgrid-checkpoints-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
