@@ -202,8 +202,8 @@ def missing_values_by_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Requests and validation ----------------------------------------------------
 
-def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_change_requests(_t(spark, tables_dir).change_requests)
+def _requests(spark: SparkSession, tables_dir: str, *endpoints: str) -> DataFrame:
+    return load_change_requests(_t(spark, tables_dir).change_requests, list(endpoints) or None)
 
 
 def load_change_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,35 +256,43 @@ AS_OF_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
 def onboard_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.onboard_employees(_t(spark, tables_dir), _requests(spark, tables_dir), AS_OF_TIME).outcomes
+    return changes.onboard_employees(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "add"), AS_OF_TIME).outcomes
 
 
 def apply_personal_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.apply_personal_changes(_t(spark, tables_dir), _requests(spark, tables_dir), AS_OF_TIME).outcomes
+    return changes.apply_personal_changes(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "update_personal_details"), AS_OF_TIME).outcomes
 
 
 def apply_work_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.apply_work_changes(_t(spark, tables_dir), _requests(spark, tables_dir), AS_OF_TIME).outcomes
+    return changes.apply_work_changes(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "update_work_details"), AS_OF_TIME).outcomes
 
 
 def apply_bank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.apply_bank_changes(_t(spark, tables_dir), _requests(spark, tables_dir), AS_OF_TIME).outcomes
+    return changes.apply_bank_changes(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "update_salary_details"), AS_OF_TIME).outcomes
 
 
 def apply_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.apply_status_changes(_t(spark, tables_dir), _requests(spark, tables_dir), AS_OF_TIME).outcomes
+    return changes.apply_status_changes(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "update_status"), AS_OF_TIME).outcomes
 
 
 def assign_managers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.assign_managers(_t(spark, tables_dir), _requests(spark, tables_dir)).outcomes
+    return changes.assign_managers(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "assign_team_member")).outcomes
 
 
 def unassign_managers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.unassign_managers(_t(spark, tables_dir), _requests(spark, tables_dir)).outcomes
+    return changes.unassign_managers(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "remove_team_member")).outcomes
 
 
 def soft_delete_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.soft_delete_employees(_t(spark, tables_dir), _requests(spark, tables_dir), AS_OF_TIME).outcomes
+    return changes.soft_delete_employees(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "delete"), AS_OF_TIME).outcomes
 
 
 # Reporting lines ----------------------------------------------------------------

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgrid.operators.relational import is_live
-from staffgrid.session import require_checkpoint_dir
+from staffgrid.session import reliable_checkpoint
 
 
 def manager_edges(employee: DataFrame) -> DataFrame:
@@ -48,8 +48,7 @@ def manager_edges(employee: DataFrame) -> DataFrame:
 
 def _freeze(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    require_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 @dataclass

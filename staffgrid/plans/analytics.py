@@ -164,7 +164,7 @@ def approx_tenure_quantiles(t: Tables, as_of: dt.date, accuracy: int = 10000) ->
         F.col("_q")[1].cast("double").alias("p90_days"))
 
 
-def approx_distinct_identifiers(t: Tables, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_identifiers(t: Tables, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimates of distinct mobiles, emails and Aadhaar numbers per tenant.
 
     Values are lower-cased, untrimmed; NULL and '' are left out. Sketches merge

@@ -66,3 +66,14 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="staffgrid-checkpoints-")
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a plan would otherwise recompute an expensive input for
+    several branches, and by iterative jobs after every round. A lost
+    executor then recomputes from the checkpoint, not from the source tables.
+    """
+    require_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -34,7 +34,8 @@ def _last_key_wins(entries: Column) -> Column:
     """
     kept = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
                                                     lambda later: later["key"] == e["key"]))
-    return F.map_from_entries(kept)
+    unique = F.size(F.array_distinct(entries.getField("key"))) == F.size(entries)
+    return F.when(unique, F.map_from_entries(entries)).otherwise(F.map_from_entries(kept))
 
 
 def _form_pairs(body: Column) -> Column:
@@ -75,13 +76,17 @@ def parse_requests(raw: DataFrame) -> DataFrame:
         reason.alias("quarantine_reason"))
 
 
-def load_change_requests(raw: DataFrame) -> DataFrame:
+def load_change_requests(raw: DataFrame, endpoints: Sequence[str] | None = None) -> DataFrame:
     """Drop redelivered rows (one per ``request_seq``) and parse every body.
 
     Rows that share a ``request_seq`` are copies of one request, so any one of
     them may be kept; de-duplication is a keyed aggregate that shuffles on the
-    sequence number only.
+    sequence number only. With ``endpoints``, other requests are filtered out
+    first (copies share their endpoint), so the filter reaches the Parquet scan
+    and only those requests are de-duplicated and parsed.
     """
+    if endpoints is not None:
+        raw = raw.filter(F.col("endpoint").isin(*endpoints))
     return parse_requests(raw.dropDuplicates(["request_seq"]))
 
 
