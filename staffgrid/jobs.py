@@ -14,8 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
 
-from staffgrid.plans import analytics, changes, hierarchy, quality, reports, validation
+from staffgrid.plans import analytics, attrition, changes, hierarchy, quality, reports, validation
+from staffgrid.sources.export import as_json_documents
 from staffgrid.sources.requests import load_change_requests
+from staffgrid.sources.tables import table_glob
+from staffgrid.streaming import change_log as log_streams
+from staffgrid.streaming import ingest, processor
+from staffgrid.streaming.common import run_until_caught_up, scratch_dir
 from staffgrid.sources.tables import Tables
 
 
@@ -307,3 +312,44 @@ def reporting_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def total_reports_under_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hierarchy.total_reports_under_manager(_t(spark, tables_dir))
+
+
+# Streams: each runs until it has caught up with the table, then its result is read back.
+
+def employment_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "employment_state")
+    run_until_caught_up(log_streams.start_employment_state_stream(
+        spark, table_glob(tables_dir, "employee_change_log"), f"{run}/out", f"{run}/checkpoint"))
+    return log_streams.read_employment_state(spark, f"{run}/out")
+
+
+def hourly_change_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "hourly_change_counts")
+    run_until_caught_up(log_streams.start_hourly_change_counts_stream(
+        spark, table_glob(tables_dir, "employee_change_log"), f"{run}/out", f"{run}/checkpoint"))
+    return log_streams.read_hourly_change_counts(spark, f"{run}/out")
+
+
+def request_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "request_ingest")
+    run_until_caught_up(ingest.start_request_ingest_stream(
+        spark, table_glob(tables_dir, "change_requests"), f"{run}/out", f"{run}/checkpoint"))
+    return ingest.read_ingested_requests(spark, f"{run}/out")
+
+
+def process_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "request_processor")
+    run_until_caught_up(processor.start_request_processor(
+        spark, table_glob(tables_dir, "change_requests"), tables_dir, f"{run}/store", f"{run}/checkpoint",
+        as_of=AS_OF_TIME))
+    return processor.read_outcomes(spark, f"{run}/store")
+
+
+# Export and models -------------------------------------------------------------------
+
+def export_employees_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return as_json_documents(_t(spark, tables_dir).employee)
+
+
+def attrition_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attrition.attrition_risk_scores(_t(spark, tables_dir), as_of=AS_OF_DATE)

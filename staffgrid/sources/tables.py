@@ -20,6 +20,15 @@ def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def table_glob(folder: str, name: str) -> str:
+    """A glob matching exactly ``<folder>/<name>.parquet``.
+
+    Streaming file sources read folders or globs, not single files; the
+    bracket turns the path into a glob without matching anything else.
+    """
+    return f"{folder.rstrip('/')}/{name}[.]parquet"
+
+
 class Tables:
     """Lazily opened set of portal tables that live in one folder.
 
