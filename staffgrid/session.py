@@ -69,11 +69,17 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
 
     Used where a plan would otherwise recompute an expensive input for
-    several branches, and by iterative jobs after every round. A lost
-    executor then recomputes from the checkpoint, not from the source tables.
+    several branches, and by iterative jobs after every round. The result is
+    a plain Parquet relation: lineage is cut (a lost executor re-reads the
+    files, not the source tables), and, unlike ``DataFrame.checkpoint``, the
+    new relation carries no constraints inherited from the old plan, which
+    keeps planning of wide projections built on top of it fast.
     """
-    require_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+    spark = df.sparkSession
+    path = f"{require_checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
