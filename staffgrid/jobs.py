@@ -38,6 +38,10 @@ def roster_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.roster_completeness(_t(spark, tables_dir))
 
 
+def roster_completeness_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.completeness_offenders(_t(spark, tables_dir))
+
+
 def employee_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.employee_profiles(_t(spark, tables_dir))
 

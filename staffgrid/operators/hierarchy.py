@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgrid.operators.relational import is_live
-from staffgrid.session import reliable_checkpoint
+from staffgrid.session import require_checkpoint_dir
 
 
 def manager_edges(employee: DataFrame) -> DataFrame:
@@ -47,8 +47,13 @@ def manager_edges(employee: DataFrame) -> DataFrame:
 
 
 def _freeze(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    return reliable_checkpoint(df)
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    The round states are narrow (ids and counters), so Spark's own checkpoint
+    is the cheapest way to materialise them.
+    """
+    require_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 @dataclass
