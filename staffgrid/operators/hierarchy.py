@@ -46,14 +46,28 @@ def manager_edges(employee: DataFrame) -> DataFrame:
     return j.select("id", "organization_id_fk", "manager_id")
 
 
-def _freeze(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
-
-    The round states are narrow (ids and counters), so Spark's own checkpoint
-    is the cheapest way to materialise them.
+class _Rounds:
+    """Materialises the state of each round of an iterative walk.
+
+    Each round joins its state with itself, so the state is checkpointed to
+    the shared checkpoint folder every round: persisting alone would keep the
+    whole walk in the plan, which doubles in size each round. Checkpoint
+    files of earlier rounds are released to Spark's cleaner once they are no
+    longer referenced.
     """
-    require_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+
+    def __init__(self) -> None:
+        self.held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        require_checkpoint_dir(df.sparkSession)
+        out = df.checkpoint(eager=True)
+        self.held.append(out)
+        return out
+
+    def release(self, keep_last: int = 2) -> None:
+        while len(self.held) > keep_last:
+            self.held.pop(0)
 
 
 @dataclass
@@ -88,12 +102,13 @@ def walk_chains(edges: DataFrame) -> Walk:
     up, and that distance), ``root_id``/``depth`` once the chain reached a node
     without manager. One self-join, one checkpoint and one aggregate per round.
     """
-    edges = _freeze(edges)
+    rounds = _Rounds()
+    edges = rounds.keep(edges)
     state = edges.select(
         "id", F.col("manager_id").alias("ptr"), F.when(F.col("manager_id").isNotNull(), 1).otherwise(0).alias("dist"),
         F.when(F.col("manager_id").isNull(), F.col("id")).alias("root_id"),
         F.when(F.col("manager_id").isNull(), F.lit(0)).alias("depth"))
-    state = _freeze(state)
+    state = rounds.keep(state)
     targets = state.filter(F.col("root_id").isNull()).select(F.countDistinct("ptr")).first()[0]
     while targets:
         look = state.select(F.col("id").alias("_w"), F.col("ptr").alias("_p"), F.col("dist").alias("_d"),
@@ -108,10 +123,11 @@ def walk_chains(edges: DataFrame) -> Walk:
             F.when(reached, F.col("_r")).otherwise(F.col("root_id")).alias("root_id"),
             F.when(reached, F.col("dist") + F.col("_rd")).otherwise(F.col("depth")).alias("depth"),
             reached.alias("_new"))
-        nxt = _freeze(nxt)
+        nxt = rounds.keep(nxt)
         newly, new_targets = nxt.select(F.count_if("_new"), F.countDistinct(
             F.when(F.col("root_id").isNull(), F.col("ptr")))).first()
         state = nxt.drop("_new")
+        rounds.release(keep_last=3)
         settled = newly == 0 and new_targets == targets
         targets = new_targets
         if settled:
@@ -122,14 +138,16 @@ def walk_chains(edges: DataFrame) -> Walk:
 def _cycle_labels(edges: DataFrame, on_cycle: DataFrame) -> DataFrame:
     """Smallest member id and size of each cycle, by min-label doubling along the cycle."""
     members = edges.join(on_cycle, "id", "left_semi")
-    state = _freeze(members.select("id", F.col("manager_id").alias("ptr"), F.col("id").alias("label")))
+    rounds = _Rounds()
+    state = rounds.keep(members.select("id", F.col("manager_id").alias("ptr"), F.col("id").alias("label")))
     while True:
         look = state.select(F.col("id").alias("_w"), F.col("ptr").alias("_p"), F.col("label").alias("_l"))
-        nxt = _freeze(state.join(look, state["ptr"] == look["_w"]).select(
+        nxt = rounds.keep(state.join(look, state["ptr"] == look["_w"]).select(
             "id", F.col("_p").alias("ptr"), F.least("label", "_l").alias("label"), (F.col("_l") < F.col("label"))
             .alias("_changed")))
         changed = not nxt.filter("_changed").isEmpty()
         state = nxt.drop("_changed")
+        rounds.release()
         if not changed:
             break
     sizes = state.groupBy("label").agg(F.count("*").cast("int").alias("cycle_length"))
@@ -147,15 +165,16 @@ def descendant_counts(edges: DataFrame, on_cycle: DataFrame) -> DataFrame:
     cyc = on_cycle.select(F.col("id").alias("_c")).withColumn("_on", F.lit(True))
     forest = edges.join(cyc, edges["id"] == cyc["_c"], "left").select(
         "id", F.when(F.col("_on").isNull(), F.col("manager_id")).alias("up"))
-    forest = _freeze(forest)
-    ptr = _freeze(forest.filter(F.col("up").isNotNull()).select("id", F.col("up").alias("ptr")))
-    x = _freeze(ptr.groupBy(F.col("ptr").alias("id")).agg(F.count("*").alias("below")))
+    rounds = _Rounds()
+    ptr = rounds.keep(forest.filter(F.col("up").isNotNull()).select("id", F.col("up").alias("ptr")))
+    x = rounds.keep(ptr.groupBy(F.col("ptr").alias("id")).agg(F.count("*").alias("below")))
     while True:
         pushed = ptr.join(x, "id").groupBy(F.col("ptr").alias("id")).agg(F.sum("below").alias("_add"))
-        x = _freeze(x.join(pushed, "id", "full").select(
+        x = rounds.keep(x.join(pushed, "id", "full").select(
             "id", (F.coalesce("below", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("below")))
         look = ptr.select(F.col("id").alias("_w"), F.col("ptr").alias("_p"))
-        ptr = _freeze(ptr.join(look, ptr["ptr"] == look["_w"]).select("id", F.col("_p").alias("ptr")))
+        ptr = rounds.keep(ptr.join(look, ptr["ptr"] == look["_w"]).select("id", F.col("_p").alias("ptr")))
+        rounds.release(keep_last=4)
         if ptr.isEmpty():
             break
     return x
