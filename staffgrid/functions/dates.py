@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ def parse_request_date(c: Column | str) -> Column:
         c.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"), F.try_to_date(c, "yyyy/MM/dd"))
 
 
+def wall_time(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal with the given wall-clock time, whatever the session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def month_end(year: int, month: int) -> Column:
     """Last day of the given month."""
     return F.last_day(F.make_date(F.lit(year), F.lit(month), F.lit(1)))

@@ -10,18 +10,21 @@ take them as arguments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
+
 from staffgrid.plans import analytics, attrition, changes, hierarchy, quality, reports, validation
 from staffgrid.sources.export import as_json_documents
 from staffgrid.sources.requests import load_change_requests
-from staffgrid.sources.tables import table_glob
+from staffgrid.sources.tables import Tables, table_glob
 from staffgrid.streaming import change_log as log_streams
 from staffgrid.streaming import ingest, processor
 from staffgrid.streaming.common import run_until_caught_up, scratch_dir
-from staffgrid.sources.tables import Tables
+
+# The as-of date and time of the standard runs: change stamps, tenure and probation horizons.
+AS_OF_DATE = dt.date(2026, 1, 1)
+AS_OF_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -108,8 +111,6 @@ def latest_change_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Analytics -----------------------------------------------------------------
 
-AS_OF_DATE = dt.date(2026, 1, 1)
-
 
 def headcount_by_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.headcount_by_tenant(_t(spark, tables_dir))
@@ -220,49 +221,50 @@ def load_change_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_new_hires(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.validate_new_hires(_requests(spark, tables_dir))
+    return validation.validate_new_hires(_requests(spark, tables_dir, "add"))
 
 
 def validate_personal_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.validate_personal_requests(_requests(spark, tables_dir))
+    return validation.validate_personal_requests(_requests(spark, tables_dir, "update_personal_details"))
 
 
 def validate_work_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.validate_work_requests(_requests(spark, tables_dir))
+    return validation.validate_work_requests(_requests(spark, tables_dir, "update_work_details"))
 
 
 def validate_bank_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.validate_bank_requests(_requests(spark, tables_dir))
+    return validation.validate_bank_requests(_requests(spark, tables_dir, "update_salary_details"))
 
 
 def validate_status_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.validate_status_requests(_requests(spark, tables_dir))
+    return validation.validate_status_requests(_requests(spark, tables_dir, "update_status"))
 
 
 def validate_key_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.validate_key_requests(_requests(spark, tables_dir))
+    return validation.validate_key_requests(
+        _requests(spark, tables_dir, "assign_team_member", "remove_team_member", "delete"))
 
 
 def check_request_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.check_request_dates(_requests(spark, tables_dir), as_of=AS_OF_DATE)
+    return validation.check_request_dates(
+        _requests(spark, tables_dir, "add", "update_work_details", "update_status"), as_of=AS_OF_DATE)
 
 
 def find_duplicate_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.find_duplicate_claims(_t(spark, tables_dir), _requests(spark, tables_dir))
+    return validation.find_duplicate_claims(_t(spark, tables_dir), _requests(spark, tables_dir, "add"))
 
 
 def normalize_new_hire_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.normalize_new_hire_text(_requests(spark, tables_dir))
+    return validation.normalize_new_hire_text(_requests(spark, tables_dir, "add"))
 
 
 def resolve_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.resolve_code_lists(_t(spark, tables_dir), _requests(spark, tables_dir))
+    return validation.resolve_code_lists(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "add", "update_work_details"))
 
 
 # Batch changes ----------------------------------------------------------------
 
-AS_OF_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
-
 
 def onboard_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.onboard_employees(

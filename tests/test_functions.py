@@ -73,3 +73,14 @@ def test_text_cleanup(spark):
     assert one_column(spark, values, trim_unicode) == ["Asha", "Rao", "Mary Ann", "", None]
     assert one_column(spark, ["12, O'Neil Road", None], quotes_to_double) == ['12, O"Neil Road', None]
     assert one_column(spark, ["", " \t", "\u00a0", "a", None], is_blank_unicode) == [True, True, True, False, None]
+
+
+def test_wall_time_ignores_session_time_zone(spark):
+    from staffgrid.functions.dates import wall_time
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = spark.range(1).select(wall_time(dt.datetime(2026, 1, 1, 0, 0, 0)).alias("t")).first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == dt.datetime(2026, 1, 1, 0, 0, 0)
