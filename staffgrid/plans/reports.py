@@ -29,6 +29,7 @@ from staffgrid.operators.relational import (
     shift_by_code,
     sorted_distinct_list,
 )
+from staffgrid.session import reliable_checkpoint
 from staffgrid.sources.tables import Tables
 
 STATUSES = (1, 2, 3, 4)
@@ -363,14 +364,15 @@ def next_employee_numbers(t: Tables) -> DataFrame:
         "organization_id_fk", F.explode(F.sequence(F.lit(0), F.lit(NUMBER_ATTEMPTS - 1))).alias("_k"), "_base"
     ).withColumn("_cand", F.when(F.col("_k") == 0, F.col("_base")).otherwise(increment_code(F.col("_base"),
                                                                                             F.col("_k"))))
-    cands = candidates.select("organization_id_fk", "_k", "_cand")
+    # At most 99 candidates per tenant: materialised once, then broadcast to probe the employee table.
+    cands = reliable_checkpoint(candidates.select("organization_id_fk", "_k", "_cand"))
     taken = emp.select(F.col("organization_id_fk").alias("_t_org"), F.col("emp_no").alias("_t_no")).join(
         F.broadcast(cands), (F.col("_t_org") == cands["organization_id_fk"]) & (F.col("_t_no") == cands["_cand"]),
         "left_semi")
     free = cands.join(taken, (cands["organization_id_fk"] == taken["_t_org"]) & (cands["_cand"] == taken["_t_no"]),
                       "left_anti")
     first_free = free.groupBy("organization_id_fk").agg(F.min(F.struct("_k", "_cand")).alias("_f"))
-    out = base.join(first_free, "organization_id_fk", "left")
+    out = base.select("organization_id_fk", "last_employee_no").join(first_free, "organization_id_fk", "left")
     return out.select(
         "organization_id_fk", "last_employee_no", F.col("_f._cand").alias("new_employee_no"),
         F.when(F.col("_f").isNull(), F.lit(NUMBER_EXHAUSTED)).alias("message"))
