@@ -63,3 +63,20 @@ def test_redeliveries_and_endpoint_tables(spark):
     assert [tuple(r) for r in table] == [(1, "7", "00042", None)]
     only = load_change_requests(frame(spark, "change_requests", rows), ["delete"]).collect()
     assert [r.request_seq for r in only] == [2]
+
+
+def test_request_tables_are_written_per_endpoint_with_the_quarantine(spark):
+    import tempfile
+
+    from staffgrid.plans.validation import FIELDS_BY_ENDPOINT
+    from staffgrid.sources.requests import write_request_tables
+
+    rows = [request(1, "remove_team_member", '{"organization_id": "7", "emp_no": "00042"}'),
+            request(2, "delete", '{"employee_id": 5'), request(3, "delete", "")]
+    out = f"{tempfile.mkdtemp(prefix='requests-')}/tables"
+    write_request_tables(load_change_requests(frame(spark, "change_requests", rows)), out, FIELDS_BY_ENDPOINT)
+    removed = spark.read.parquet(f"{out}/remove_team_member").collect()
+    assert [(r.request_seq, r.organization_id, r.emp_no) for r in removed] == [(1, "7", "00042")]
+    assert spark.read.parquet(f"{out}/delete").count() == 0
+    quarantine = {r.request_seq: r.quarantine_reason for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert quarantine == {2: "malformed body", 3: "empty body"}
