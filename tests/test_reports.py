@@ -9,6 +9,8 @@ from staffgrid.plans import reports
 from tests.compare import rows_of
 from tests.tiny import employee, tables
 
+# Employees and log rows below are made up for the tests.
+
 
 def test_next_employee_numbers_edges(spark):
     orgs = [{"id": 7, "name": "Seven", "code": "ORG7"}, {"id": 1, "name": "One", "code": "ORG1"},

@@ -7,6 +7,8 @@ from tests.tiny import frame, request
 
 FORM = "application/x-www-form-urlencoded"
 
+# Every payload below is made up for the tests; several are deliberately corrupted.
+
 
 def parsed(spark, rows):
     out = load_change_requests(frame(spark, "change_requests", rows)).collect()
