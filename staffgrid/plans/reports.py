@@ -47,14 +47,24 @@ def _by_name(df: DataFrame, *leading: str) -> DataFrame:
 
 def _with_manager(df: DataFrame, employee: DataFrame, columns: dict[str, str],
                   number_col: str = "manager_empid") -> DataFrame:
-    """Attach columns of the same-tenant employee whose emp_no equals ``number_col``."""
+    """Attach columns of the same-tenant employee whose emp_no equals ``number_col``.
+
+    Rows without a number match nobody. Rather than hashing them all to the
+    one partition of the NULL key (employees without a manager can be a large
+    share of a table), they join on their own id under a flag no person row
+    carries, so they spread over all partitions and still find no match.
+    """
     people = people_by_number(employee, list(columns))
     people = people.select(
-        F.col("organization_id_fk").alias("_m_org"), F.col("emp_no").alias("_m_no"),
-        *[F.col(src).alias(dst) for src, dst in columns.items()],
+        F.col("organization_id_fk").alias("_m_org"), F.lit(False).alias("_m_alone"),
+        F.col("emp_no").alias("_m_no"), *[F.col(src).alias(dst) for src, dst in columns.items()],
     )
-    cond = (df["organization_id_fk"] == people["_m_org"]) & (df[number_col] == people["_m_no"])
-    return df.join(people, cond, "left").drop("_m_org", "_m_no")
+    alone = df[number_col].isNull()
+    keyed = df.withColumn("_k_alone", alone).withColumn(
+        "_k_no", F.when(alone, F.col("id").cast("string")).otherwise(df[number_col]))
+    cond = ((keyed["organization_id_fk"] == people["_m_org"]) & (keyed["_k_alone"] == people["_m_alone"])
+            & (keyed["_k_no"] == people["_m_no"]))
+    return keyed.join(people, cond, "left").drop("_m_org", "_m_alone", "_m_no", "_k_alone", "_k_no")
 
 
 def employee_roster(t: Tables) -> DataFrame:
