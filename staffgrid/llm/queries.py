@@ -9,7 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from staffgrid.llm import fingerprints, language, packing, token_files
+from staffgrid.llm import (fingerprints, language, line_dedup, mixing, packing, quality, sharding, substring_dedup,
+                            token_files)
 from staffgrid.llm.tokenization import tokenizer_path
 from staffgrid.session import require_checkpoint_dir
 
@@ -53,3 +54,29 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens; one row per piece of a document."""
     return packing.pack_documents(documents(spark, tables_dir), tokenizer_path(TOKENIZER), END_ID)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base measures of every document and whether the quality rules keep it."""
+    docs = documents(spark, tables_dir)
+    return quality.judge_quality(docs, quality.language_references(docs))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal all documents to 40 shards in random order."""
+    return sharding.shard_order(documents(spark, tables_dir), shards=40).withColumn("law", F.lit("key"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weights 5, 2 and 1 takes."""
+    return mixing.taken_words(*mixing.mix_sources(documents(spark, tables_dir)))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of lines that repeat earlier ones, and how many lines that took."""
+    return line_dedup.drop_repeated_lines(documents(spark, tables_dir)).select("doc_id", "dropped_lines", "text")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of 35 words that occur elsewhere are removed."""
+    return substring_dedup.remove_repeated_passages(documents(spark, tables_dir)).drop("kept_text")

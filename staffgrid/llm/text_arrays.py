@@ -53,6 +53,14 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def hash_ranges(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Like :func:`hash_spans`, over ranges of 64-bit values instead of bytes."""
+    up, down = _power_arrays(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every run of ``size`` consecutive values, by the position where it starts."""
     if len(hashes) < size:
