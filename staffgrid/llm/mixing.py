@@ -120,11 +120,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards:
     Documents: ``doc_id``, ``text_hash``, ``source``, ``size`` in words, ``source_size``, ``target`` and
     ``position``, the source's words before it. Pieces: ``doc_id``, ``text_hash``, ``first_word``, ``words``,
     ``passes`` and ``shard``. A NULL source is a source; NULL texts have no words and no pieces. Rows equal in
-    ``doc_id`` and text are separate documents of equal content.
+    ``doc_id``, text and source are one document.
     """
     sized = reliable_checkpoint(docs.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.col("source").cast("string").alias("source"),
-        word_count(F.col("text")).alias("size")))
+        word_count(F.col("text")).alias("size")).distinct())
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = reliable_checkpoint(source_targets(sources, weights))
     laid = reliable_checkpoint(with_running_total(sized, ["source"], ["doc_id", "text_hash"], F.col("size"), "position"))
@@ -144,8 +144,45 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards:
     return planned, pieces
 
 
+def _same_document() -> Column:
+    return F.col("doc_id").eqNullSafe(F.col("of")) & F.col("text_hash").eqNullSafe(F.col("of_text"))
+
+
 def taken_words(planned: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Each document with ``taken``: how many of its words the mix takes, repeats counted. Needs unique ids."""
-    taken = pieces.groupBy(F.col("doc_id").alias("of")).agg(F.sum("words").alias("taken"))
-    return (planned.join(taken, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+    """Each document with ``taken``: how many of its words the mix takes, repeats counted."""
+    taken = pieces.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(
+        F.sum("words").alias("taken"))
+    return (planned.join(taken, _same_document(), "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+
+
+def mixed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The mix as rows of ``docs``: each stretch of a document that a pass takes without a gap is a row with that
+    stretch as ``text``; other columns are repeated. Copies of a row all give the same stretches."""
+    spans = pieces.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(
+        F.sort_array(F.collect_list(F.struct("passes", "first_word", "words"))).alias("mix_spans"))
+    matched = docs.withColumn("text_hash", F.xxhash64("text")).join(spans.hint("shuffle_hash"), _same_document())
+    rows = matched.select(*[F.col(f"`{c}`") for c in docs.columns], "mix_spans")
+    return rows.mapInArrow(_cut_stretches, docs.schema)
+
+
+def _cut_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = batch.schema.get_field_index("text")
+        kept = [i for i in range(batch.num_columns) if batch.schema.field(i).name != "mix_spans"]
+        for texts in text_slices(batch.column("text")):
+            starts, ends, firsts = texts.words()
+            lists = batch.column("mix_spans").slice(texts.first_row, len(texts))
+            spans = lists.flatten()
+            owner = np.repeat(np.arange(len(texts)), np.diff(np.asarray(lists.offsets)))
+            turn, first, words = (spans.field(c).to_numpy() for c in ("passes", "first_word", "words"))
+            new = np.ones(len(owner), bool)
+            new[1:] = (owner[1:] != owner[:-1]) | (turn[1:] != turn[:-1]) | (first[1:] != first[:-1] + words[:-1])
+            heads = np.flatnonzero(new)
+            tails = np.append(heads[1:], len(owner)) - 1
+            begin = starts[firsts[owner[heads]] + first[heads]]
+            end = ends[firsts[owner[tails]] + first[tails] + words[tails] - 1]
+            rows = batch.take(pa.array(texts.first_row + owner[heads]))
+            columns = [pa.array([texts.data[a:b].tobytes().decode() for a, b in zip(begin, end)], pa.string())
+                       if i == at else rows.column(i) for i in kept]
+            yield pa.RecordBatch.from_arrays(columns, [batch.schema.field(i).name for i in kept])

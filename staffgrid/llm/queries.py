@@ -9,8 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from staffgrid.llm import (fingerprints, language, line_dedup, mixing, packing, quality, sharding, substring_dedup,
-                            token_files)
+from staffgrid.llm import (fingerprints, language, line_dedup, mixing, packing, quality, sharding,
+                            similarity_join, substring_dedup, token_files)
 from staffgrid.llm.tokenization import tokenizer_path
 from staffgrid.session import require_checkpoint_dir
 
@@ -80,3 +80,8 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once passages of 35 words that occur elsewhere are removed."""
     return substring_dedup.remove_repeated_passages(documents(spark, tables_dir)).drop("kept_text")
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return similarity_join.similar_documents(documents(spark, tables_dir))
