@@ -67,12 +67,13 @@ def _minimisers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             p = pack_windows(texts)
             yield pa.record_batch({"minimiser": pa.array(p.minimiser.view(np.int64)),
                                    "digest": pa.array(p.digest.view(np.int64)),
-                                   "doc_id": batch.column("doc_id").take(pa.array(texts.first_row + p.owner))})
+                                   "key": batch.column("key").take(pa.array(texts.first_row + p.owner))})
 
 
 #: How a minimiser's windows are judged.
 _REPEATED, _COMPARE, _COUNT_APART = 0, 1, 2
-_ROWS = "text_key long, doc_id long, first long, count long, minimiser long, how int, packed binary, window long"
+_SPAN = "key long, check long, first long, count long"
+_ROWS = f"{_SPAN}, minimiser long, how int, packed binary, window long"
 
 
 def _travelling(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,11 +104,9 @@ def _travelling(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             packed = [p.words[p.begin[i]:p.begin[i] + p.count[i] + WINDOW - 1].tobytes() if k == _COMPARE else None
                       for i, k in zip(runs, kinds[~apart])]
             rows = np.concatenate((runs, singles))
-            keys = batch.column("text_key").slice(texts.first_row, len(texts))
-            ids = batch.column("doc_id").slice(texts.first_row, len(texts))
-            owner = pa.array(p.owner[rows])
+            owner = pa.array(texts.first_row + p.owner[rows])
             yield pa.record_batch({
-                "text_key": keys.take(owner), "doc_id": ids.take(owner),
+                "key": batch.column("key").take(owner), "check": batch.column("check").take(owner),
                 "first": pa.array(np.concatenate((p.first[runs], p.first[singles] + inner))),
                 "count": pa.array(np.concatenate((p.count[runs], np.ones(len(singles), np.int64)))),
                 "minimiser": pa.array(p.minimiser[rows].view(np.int64)),
@@ -140,30 +139,38 @@ def _count_in_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         heads = np.flatnonzero(opens)
         own = row[found[heads]]
         yield pa.record_batch({
-            "text_key": table.column("text_key").combine_chunks().take(pa.array(own)),
-            "doc_id": table.column("doc_id").combine_chunks().take(pa.array(own)),
+            "key": table.column("key").combine_chunks().take(pa.array(own)),
+            "check": table.column("check").combine_chunks().take(pa.array(own)),
             "first": pa.array(table.column("first").to_numpy()[own] + inner[found[heads]]),
             "count": pa.array(np.diff(np.append(heads, len(found))))})
 
 
+def _placed_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with two hashes of both, dealt by ``key``. Every use of it in a plan reads one shuffle."""
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"),
+                       F.xxhash64("text", F.lit(1), "doc_id").alias("check")).repartition(shuffle_partitions(docs), "key")
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Spans of windows that occur more than once: ``doc_id``, ``text_key`` (hash of the text), ``first`` window
-    (its first word in the document, from 0) and ``count`` of consecutive windows."""
-    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    strings = texts.select("doc_id", "text").mapInArrow(_minimisers, "minimiser long, digest long, doc_id long")
-    shared = (strings.groupBy("minimiser").agg(F.count("*").alias("times"), F.min("digest").alias("low"),
-                                               F.max("digest").alias("high")).where("times > 1")
-              .select("minimiser", F.when(F.col("low") == F.col("high"), _REPEATED)
-                      .when(F.col("times") > LARGE_BUCKET, _COUNT_APART).otherwise(_COMPARE).alias("how")))
-    by_document = (strings.select("minimiser", "doc_id").join(shared, "minimiser").groupBy("doc_id")
-                   .agg(F.collect_set(F.struct("minimiser", "how")).alias("shared"))
-                   .withColumnRenamed("doc_id", "shared_id"))
-    matched = texts.join(by_document.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("shared_id")))
-    rows = reliable_checkpoint(matched.select("doc_id", "text_key", "text", "shared").mapInArrow(_travelling, _ROWS))
-    span = ["text_key", "doc_id", "first", "count"]
+    """Spans of windows that occur more than once: ``key`` and ``check`` of the document, the ``first`` window (its
+    first word in the document, from 0) and ``count`` of consecutive windows."""
+    strings = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(
+        _minimisers, "minimiser long, digest long, key long")
+    # Written out, so that the join below can split a minimiser that most documents hold.
+    shared = reliable_checkpoint(
+        strings.groupBy("minimiser").agg(F.count("*").alias("times"), F.min("digest").alias("low"),
+                                         F.max("digest").alias("high")).where("times > 1")
+        .select("minimiser", F.when(F.col("low") == F.col("high"), _REPEATED)
+                .when(F.col("times") > LARGE_BUCKET, _COUNT_APART).otherwise(_COMPARE).alias("how")))
+    by_document = (strings.select("minimiser", "key").join(shared, "minimiser").groupBy("key")
+                   .agg(F.collect_set(F.struct("minimiser", "how")).alias("shared")))
+    # All columns of the texts are taken along, since only equal shuffles are shared.
+    rows = (_placed_texts(docs).join(by_document.hint("shuffle_hash"), "key")
+            .select("doc_id", "text", "key", "check", "shared").mapInArrow(_travelling, _ROWS))
+    span = ["key", "check", "first", "count"]
     compared = (rows.where(F.col("how") == _COMPARE).select(*span, "minimiser", "packed")
                 .repartition(shuffle_partitions(docs), "minimiser").sortWithinPartitions("minimiser")
-                .mapInArrow(_count_in_buckets, "text_key long, doc_id long, first long, count long"))
+                .mapInArrow(_count_in_buckets, _SPAN))
     apart = rows.where(F.col("how") == _COUNT_APART).select(*span, "minimiser", "window")
     twice = apart.groupBy("minimiser", "window").count().where("count > 1").drop("count")
     return (rows.where(F.col("how") == _REPEATED).select(*span).unionByName(compared)
@@ -175,15 +182,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     space) and its ``kept_sha256``.
 
     Windows are judged on the input, so all copies of a passage go. A document shorter than a window stays whole; a
-    NULL text has no words. Rows with equal ``doc_id`` are documents of their own. Other columns are ignored.
+    NULL text has no words. A repeated row is a copy of the first. Other columns are ignored.
     """
-    spans = (repeated_windows(docs).groupBy("doc_id", "text_key")
-             .agg(F.collect_list(F.struct("first", "count")).alias("spans"))
-             .withColumnsRenamed({"doc_id": "span_id", "text_key": "span_key"}))
-    rows = docs.select("doc_id", "text").join(
-        spans.hint("shuffle_hash"),
-        F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.xxhash64("text") == F.col("span_key")), "left")
-    return rows.select("doc_id", "text", "spans").mapInArrow(
+    spans = repeated_windows(docs).groupBy("key").agg(F.collect_list(F.struct("check", "first", "count")).alias("spans"))
+    rows = _placed_texts(docs).join(spans.hint("shuffle_hash"), "key", "left")
+    return rows.select("doc_id", "text", "check", "spans").mapInArrow(
         _keep_rest, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")
 
 
@@ -192,14 +195,16 @@ def _keep_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in range(0, batch.num_rows, 500):
             part = batch.slice(first, 500)
             totals, removed, kept = [], [], []
-            for text, spans in zip(part.column("text").to_pylist(), part.column("spans")):
+            for text, check, spans in zip(part.column("text").to_pylist(), part.column("check").to_pylist(),
+                                          part.column("spans")):
                 words = (text or "").encode().split()
                 totals.append(len(words))
                 if spans.is_valid:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    begin = spans.values.field("first").to_numpy()
+                    own = spans.values.field("check").to_numpy() == check
+                    begin = spans.values.field("first").to_numpy()[own]
                     np.add.at(edges, begin, 1)
-                    np.add.at(edges, begin + spans.values.field("count").to_numpy() + WINDOW - 1, -1)
+                    np.add.at(edges, begin + spans.values.field("count").to_numpy()[own] + WINDOW - 1, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 removed.append(totals[-1] - len(words))
                 kept.append(b" ".join(words))
