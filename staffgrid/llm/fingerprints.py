@@ -91,7 +91,7 @@ def fingerprint_with_next(docs: DataFrame) -> DataFrame:
         [(head, to) for (to, _), (_, head) in zip(heads, heads[1:] + heads[:1])], "place long, key_range int")
     extra = keyed.drop("key_range").join(F.broadcast(guests), "place").withColumn("guest", F.lit(True))
     ordered = (keyed.withColumn("guest", F.lit(False)).unionByName(extra)
-               .repartitionById(ranges + 1, F.col("key_range"))
+               .repartitionById(ranges + 2, F.col("key_range"))
                .sortWithinPartitions("guest", F.desc("place"), "text"))
     return ordered.select("doc_id", "text", "guest").mapInArrow(
         _with_next, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "

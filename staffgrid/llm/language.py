@@ -121,16 +121,15 @@ def count_phrases(index: SampleIndex, stretches: np.ndarray, lengths: np.ndarray
     moves, width = index.moves.ravel(), index.moves.shape[1]
     stretches = index.symbols[stretches]
     state = np.zeros(len(stretches), np.int64)
-    phrases = np.ones(len(stretches), np.int64)
+    phrases = np.zeros(len(stretches), np.int64)
     going = np.searchsorted(-lengths, -np.arange(stretches.shape[1]), "left")
     for step in range(stretches.shape[1]):
         n = going[step]
         symbol = stretches[:n, step]
         after = moves[state[:n] * width + symbol]
-        new = after == 0
-        if step:
-            phrases[:n] += new
-        state[:n] = np.where(new, moves[symbol], after)
+        # A symbol that the sample lacks is a phrase of its own and leaves the state at the root.
+        phrases[:n] += (after == 0) | (state[:n] == 0)
+        state[:n] = np.where(after == 0, moves[symbol], after)
     return phrases
 
 

@@ -137,7 +137,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards:
         "block", F.explode(F.sequence(F.floor(first / block_words), F.floor(last / block_words))))
     begin = F.greatest("position", F.col("block") * block_words)
     end = F.least(F.col("position") + F.col("size"), F.col("block") * block_words + F.col("words"))
-    pieces = (in_blocks.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
+    # Slots grow with the corpus, though they are made from a few rows: they must not be broadcast.
+    pieces = (in_blocks.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
               .select("doc_id", "text_hash", (begin - F.col("position")).alias("first_word"),
                       (end - begin).alias("taken_words"), "passes", "shard")
               .where("taken_words > 0").withColumnRenamed("taken_words", "words"))

@@ -13,13 +13,13 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 def with_key_range(df: DataFrame, key: str, ranges: int, name: str) -> DataFrame:
     """Number consecutive ranges of a numeric key that hold about equally many rows: all keys of range 3 lie
-    below those of range 4. NULL keys fall into the range after the last.
+    below those of range 4. NULL keys fall into the range after the last; numbers stay below ``ranges + 2``.
 
     The limits come from an approximate quantile sketch of the key column alone; equal keys always share a range.
     """
     shares = [i / ranges for i in range(1, ranges)]
     limits = sorted(set(df.approxQuantile(key, shares, 1 / (4 * ranges)))) if shares else []
-    splits = [float("-inf"), *limits, float("inf")]
+    splits = [float("-inf"), *(limits or [0.0]), float("inf")]
     as_double = f"{name}_double"
     bucketed = Bucketizer(splits=splits, inputCol=as_double, outputCol=name, handleInvalid="keep").transform(
         df.withColumn(as_double, F.col(key).cast("double")))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from staffgrid.llm.ordering import shuffle_partitions
+
 #: Bytes of text in a bucket.
 BUCKET_BYTES = 64 << 20
 #: Jumps after which a row stays. A row jumps about log(shards) times; no number of shards needs as many as this.
@@ -45,8 +47,10 @@ def shard_order(docs: DataFrame, shards: int, seed: int = 17, bucket_bytes: int
         shard_of(F.col("doc_id"), shards, seed).alias("shard"),
         F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(buckets)).alias("bucket"),
         F.struct(F.xxhash64(F.lit(seed + 2), "doc_id").alias("draw"), "doc_id", "size", "text_crc32").alias("row"))
-    # Sorting first makes the shuffle repeatable, whatever order the rows arrived in.
-    filled = dealt.groupBy("shard", "bucket").agg(F.shuffle(F.sort_array(F.collect_list("row")), seed).alias("rows"))
+    # With rows and buckets sorted first, reruns draw the same order, whatever order the rows arrived in.
+    filled = (dealt.repartition(shuffle_partitions(docs), "shard", "bucket").groupBy("shard", "bucket")
+              .agg(F.sort_array(F.collect_list("row")).alias("rows")).sortWithinPartitions("shard", "bucket")
+              .withColumn("rows", F.shuffle("rows", seed)))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     based = filled.withColumn("base", F.coalesce(F.sum(F.size("rows")).over(before), F.lit(0)))
     return based.select("shard", "base", F.posexplode("rows").alias("place", "row")).select(

@@ -44,7 +44,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, f
     """
     ranges = shuffle_partitions(docs)
     ordered = (with_key_range(docs.select("doc_id", "text"), "doc_id", ranges, "key_range")
-               .repartitionById(ranges + 1, F.col("key_range"))
+               .repartitionById(ranges + 2, F.col("key_range"))
                .sortWithinPartitions(F.col("doc_id").asc_nulls_last(), "text"))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
