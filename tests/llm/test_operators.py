@@ -228,8 +228,9 @@ def test_quality_keeps_prose_and_drops_symbols(spark, docs):
     rows = {r.doc_id: r for r in quality.judge_quality(both, quality.language_references(both)).collect()}
     assert not rows[2000].base_failed and not rows[2000].kept
     assert rows[1000].base_failed and rows[1001].n_words == 0
-    # Documents with the shared English passage are in two languages.
-    good = [r for r in rows.values() if r.doc_id < 1000 and r.doc_id % 7 != 3 and not r.base_failed]
+    # Documents with the shared English passage are in two languages. Words here are drawn evenly, unlike in real
+    # prose, so that only longer texts have a steady histogram.
+    good = [r for r in rows.values() if r.doc_id < 1000 and r.doc_id % 7 != 3 and r.n_words >= 150]
     assert sum(r.kept for r in good) >= 0.9 * len(good) > 0
 
 
