@@ -2,7 +2,8 @@
 
 ``tables_dir`` is a folder holding one Parquet file per portal table
 (``employee.parquet``, ``employee_change_log.parquet``, ...). Every function
-returns a lazy DataFrame; nothing runs until the caller writes or collects it.
+returns a DataFrame. Reports are lazy. Change jobs, the request load and the export write their tables to a fresh
+folder under the checkpoint folder when called; streams, reporting lines and models also run Spark jobs then.
 Parameters that a report needs (a month, a tenant, a search value) are fixed
 here to the values of a typical run; the functions in :mod:`staffgrid.plans`
 take them as arguments.
@@ -14,9 +15,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffgrid.operators.changes import ChangeResult
 from staffgrid.plans import analytics, attrition, changes, hierarchy, quality, reports, validation
-from staffgrid.sources.export import as_json_documents
-from staffgrid.sources.requests import load_change_requests
+from staffgrid.session import reliable_checkpoint
+from staffgrid.sources.export import as_json_documents, export_json_lines
+from staffgrid.sources.requests import load_change_requests, write_request_tables
 from staffgrid.sources.tables import Tables, table_glob
 from staffgrid.streaming import change_log as log_streams
 from staffgrid.streaming import ingest, processor
@@ -217,7 +220,10 @@ def _requests(spark: SparkSession, tables_dir: str, *endpoints: str) -> DataFram
 
 
 def load_change_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _requests(spark, tables_dir)
+    """Write the accepted requests of every endpoint and the quarantine, and return all parsed requests."""
+    requests = reliable_checkpoint(_requests(spark, tables_dir))
+    write_request_tables(requests, scratch_dir(spark, "change_requests"), validation.FIELDS_BY_ENDPOINT)
+    return requests
 
 
 def validate_new_hires(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,45 +271,49 @@ def resolve_code_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Batch changes ----------------------------------------------------------------
 
+def _written(spark: SparkSession, job: str, result: ChangeResult) -> DataFrame:
+    """Write a change job's new tables to a fresh folder and return its outcomes from there."""
+    return spark.read.parquet(result.write(scratch_dir(spark, job))["outcomes"])
+
 
 def onboard_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.onboard_employees(
-        _t(spark, tables_dir), _requests(spark, tables_dir, "add"), AS_OF_TIME).outcomes
+    return _written(spark, "onboard_employees", changes.onboard_employees(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "add"), AS_OF_TIME))
 
 
 def apply_personal_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.apply_personal_changes(
-        _t(spark, tables_dir), _requests(spark, tables_dir, "update_personal_details"), AS_OF_TIME).outcomes
+    return _written(spark, "apply_personal_changes", changes.apply_personal_changes(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "update_personal_details"), AS_OF_TIME))
 
 
 def apply_work_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.apply_work_changes(
-        _t(spark, tables_dir), _requests(spark, tables_dir, "update_work_details"), AS_OF_TIME).outcomes
+    return _written(spark, "apply_work_changes", changes.apply_work_changes(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "update_work_details"), AS_OF_TIME))
 
 
 def apply_bank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.apply_bank_changes(
-        _t(spark, tables_dir), _requests(spark, tables_dir, "update_salary_details"), AS_OF_TIME).outcomes
+    return _written(spark, "apply_bank_changes", changes.apply_bank_changes(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "update_salary_details"), AS_OF_TIME))
 
 
 def apply_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.apply_status_changes(
-        _t(spark, tables_dir), _requests(spark, tables_dir, "update_status"), AS_OF_TIME).outcomes
+    return _written(spark, "apply_status_changes", changes.apply_status_changes(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "update_status"), AS_OF_TIME))
 
 
 def assign_managers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.assign_managers(
-        _t(spark, tables_dir), _requests(spark, tables_dir, "assign_team_member")).outcomes
+    return _written(spark, "assign_managers", changes.assign_managers(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "assign_team_member")))
 
 
 def unassign_managers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.unassign_managers(
-        _t(spark, tables_dir), _requests(spark, tables_dir, "remove_team_member")).outcomes
+    return _written(spark, "unassign_managers", changes.unassign_managers(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "remove_team_member")))
 
 
 def soft_delete_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.soft_delete_employees(
-        _t(spark, tables_dir), _requests(spark, tables_dir, "delete"), AS_OF_TIME).outcomes
+    return _written(spark, "soft_delete_employees", changes.soft_delete_employees(
+        _t(spark, tables_dir), _requests(spark, tables_dir, "delete"), AS_OF_TIME))
 
 
 # Reporting lines ----------------------------------------------------------------
@@ -354,7 +364,10 @@ def process_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Export and models -------------------------------------------------------------------
 
 def export_employees_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return as_json_documents(_t(spark, tables_dir).employee)
+    """Write the employee table as JSON lines, and return each employee's document."""
+    employee = _t(spark, tables_dir).employee
+    export_json_lines(employee, scratch_dir(spark, "employee_export"))
+    return as_json_documents(employee)
 
 
 def attrition_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,9 +41,13 @@ def manager_edges(employee: DataFrame) -> DataFrame:
     holders = (nodes.filter(F.col("emp_no").isNotNull() & (F.col("emp_no") != ""))
                .groupBy("organization_id_fk", "emp_no").agg(F.min("id").alias("manager_id"))
                .withColumnRenamed("organization_id_fk", "_h_org").withColumnRenamed("emp_no", "_h_no"))
-    j = nodes.join(holders, (nodes["organization_id_fk"] == holders["_h_org"])
-                   & (nodes["manager_empid"] == holders["_h_no"]), "left")
-    return j.select("id", "organization_id_fk", "manager_id")
+    # Employees without a manager number would all share one join key.
+    named = F.coalesce(F.col("manager_empid") != "", F.lit(False))
+    reports = nodes.filter(named)
+    j = reports.join(holders, (reports["organization_id_fk"] == holders["_h_org"])
+                     & (reports["manager_empid"] == holders["_h_no"]), "left")
+    return j.select("id", "organization_id_fk", "manager_id").unionByName(
+        nodes.filter(~named).select("id", "organization_id_fk", F.lit(None).cast("bigint").alias("manager_id")))
 
 
 class _Rounds:
@@ -113,16 +117,17 @@ def walk_chains(edges: DataFrame) -> Walk:
     while targets:
         look = state.select(F.col("id").alias("_w"), F.col("ptr").alias("_p"), F.col("dist").alias("_d"),
                             F.col("root_id").alias("_r"), F.col("depth").alias("_rd"))
-        open_ = F.col("root_id").isNull()
-        j = state.join(look, state["ptr"] == look["_w"], "left")
-        reached = open_ & F.col("_r").isNotNull()
-        nxt = j.select(
+        # Resolved nodes have no pointer; only open ones look further.
+        open_nodes = state.filter(F.col("root_id").isNull())
+        reached = F.col("_r").isNotNull()
+        nxt = open_nodes.join(look, open_nodes["ptr"] == look["_w"], "left").select(
             "id",
-            F.when(open_ & ~reached, F.col("_p")).alias("ptr"),
-            F.when(open_ & ~reached, F.col("dist") + F.col("_d")).otherwise(F.col("dist")).alias("dist"),
-            F.when(reached, F.col("_r")).otherwise(F.col("root_id")).alias("root_id"),
+            F.when(~reached, F.col("_p")).alias("ptr"),
+            F.when(~reached, F.col("dist") + F.col("_d")).otherwise(F.col("dist")).alias("dist"),
+            F.col("_r").alias("root_id"),
             F.when(reached, F.col("dist") + F.col("_rd")).otherwise(F.col("depth")).alias("depth"),
-            reached.alias("_new"))
+            reached.alias("_new")).unionByName(
+            state.filter(F.col("root_id").isNotNull()).withColumn("_new", F.lit(False)))
         nxt = rounds.keep(nxt)
         newly, new_targets = nxt.select(F.count_if("_new"), F.countDistinct(
             F.when(F.col("root_id").isNull(), F.col("ptr")))).first()

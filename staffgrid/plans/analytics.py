@@ -164,38 +164,16 @@ def approx_tenure_quantiles(t: Tables, as_of: dt.date, accuracy: int = 10000) ->
         F.col("_q")[1].cast("double").alias("p90_days"))
 
 
-EXACT_BELOW = 10_000
+def approx_distinct_identifiers(t: Tables, lg_buckets: int = 14) -> DataFrame:
+    """Approximate number of distinct mobiles, emails and Aadhaar numbers per tenant, in one scan.
 
-
-def approx_distinct_identifiers(t: Tables, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct mobiles, emails and Aadhaar numbers per tenant: exact when small, sketched when large.
-
-    Values are lower-cased, untrimmed; NULL and '' are left out. One pass
-    computes, per tenant, HyperLogLog++ sketches (memory fixed by ``rsd``,
-    merged partially) and the number of values. Tenants with at most
-    ``exact_below`` values of every identifier are counted exactly in a
-    second, small aggregate: a single hash collision would be a large
-    relative error at such sizes, and their data is small by definition. The
-    tenant list joined for that step is broadcast; tenant ids have at most two
-    digits, so it holds at most 100 rows.
+    Values are lower-cased, untrimmed; NULL and '' are left out. Every tenant gets one HyperLogLog sketch of
+    ``2^lg_buckets`` buckets per identifier, merged partially; its standard error is below one percent.
     """
     fields = {"mobile": "distinct_mobile", "email": "distinct_email", "aadhaar_no": "distinct_aadhaar"}
-
-    def value(c: str):
-        return F.when(F.col(c) != "", F.lower(F.col(c)))
-
-    aggs = []
-    for c, out in fields.items():
-        aggs.append(F.approx_count_distinct(value(c), rsd).cast("double").alias(out))
-        aggs.append(F.count(value(c)).alias(f"_n_{c}"))
-    sketched = t.employee.groupBy("organization_id_fk").agg(*aggs)
-    small = sketched.filter(F.greatest(*[F.col(f"_n_{c}") for c in fields]) <= exact_below).select(
-        "organization_id_fk")
-    exact = (t.employee.join(F.broadcast(small), "organization_id_fk", "left_semi").groupBy("organization_id_fk")
-             .agg(*[F.countDistinct(value(c)).cast("double").alias(f"_x_{c}") for c in fields]))
-    j = sketched.join(exact, "organization_id_fk", "left")
-    return j.select("organization_id_fk", *[F.coalesce(F.col(f"_x_{c}"), F.col(out)).alias(out)
-                                            for c, out in fields.items()])
+    return t.employee.groupBy("organization_id_fk").agg(*[
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(c) != "", F.lower(c)), F.lit(lg_buckets))),
+                   F.lit(0)).cast("double").alias(out) for c, out in fields.items()])
 
 
 def approx_most_changed_employees(t: Tables, support: float = 0.005) -> DataFrame:

@@ -354,9 +354,8 @@ def next_employee_numbers(t: Tables) -> DataFrame:
 
     Starts from the latest joiner's number plus one (or '<tenant>10000001') and
     takes the first of 99 candidates no employee of the tenant holds. The
-    candidate table has at most 99 rows per tenant and tenant ids have at most
-    two digits, so it is broadcast and the employee table is probed in place,
-    without a shuffle.
+    candidate table has 99 rows per tenant; Spark broadcasts it where its size
+    allows.
     """
     emp = t.employee
     latest = emp.groupBy("organization_id_fk").agg(
@@ -374,10 +373,10 @@ def next_employee_numbers(t: Tables) -> DataFrame:
         "organization_id_fk", F.explode(F.sequence(F.lit(0), F.lit(NUMBER_ATTEMPTS - 1))).alias("_k"), "_base"
     ).withColumn("_cand", F.when(F.col("_k") == 0, F.col("_base")).otherwise(increment_code(F.col("_base"),
                                                                                             F.col("_k"))))
-    # At most 99 candidates per tenant: materialised once, then broadcast to probe the employee table.
+    # Materialised once, so that its size is known when the join is planned.
     cands = reliable_checkpoint(candidates.select("organization_id_fk", "_k", "_cand"))
     taken = emp.select(F.col("organization_id_fk").alias("_t_org"), F.col("emp_no").alias("_t_no")).join(
-        F.broadcast(cands), (F.col("_t_org") == cands["organization_id_fk"]) & (F.col("_t_no") == cands["_cand"]),
+        cands, (F.col("_t_org") == cands["organization_id_fk"]) & (F.col("_t_no") == cands["_cand"]),
         "left_semi")
     free = cands.join(taken, (cands["organization_id_fk"] == taken["_t_org"]) & (cands["_cand"] == taken["_t_no"]),
                       "left_anti")

@@ -47,6 +47,17 @@ def _form_pairs(body: Column) -> Column:
         .alias("value")))
 
 
+def _one_json_object(body: Column) -> Column:
+    """The members of a body that is exactly one valid JSON object, else NULL.
+
+    Read as a list with an empty object after the body, a body with anything behind its object has another length
+    or does not parse.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), "array<map<string,string>>", strict)
+    return F.when(F.size(both) == 2, both[0])
+
+
 def parse_requests(raw: DataFrame) -> DataFrame:
     """Parse raw request rows (no de-duplication) into
     ``request_seq, endpoint, received_at, fields, quarantine_reason``.
@@ -61,7 +72,7 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     staged = raw.select(
         "request_seq", "endpoint", "received_at",
         F.coalesce(body.rlike(r"(?U)^\s*\z"), F.lit(True)).alias("_blank"),
-        F.when(ctype == JSON, F.from_json(body, "map<string,string>")).alias("_json"),
+        F.when(ctype == JSON, _one_json_object(body)).alias("_json"),
         F.when(ctype == JSON, body.rlike(r"(?s)^\s*\{.*\}\s*\z")).alias("_one_object"),
         F.when(ctype == FORM, _form_pairs(body)).alias("_pairs"),
     )

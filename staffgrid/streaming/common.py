@@ -15,9 +15,9 @@ from staffgrid.session import require_checkpoint_dir
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a streaming job, under the shared checkpoint folder."""
+    """A fresh folder for one run of a job, under the shared checkpoint folder."""
     root = require_checkpoint_dir(spark).rstrip("/")
-    return f"{root}/streams/{job}-{uuid.uuid4().hex}"
+    return f"{root}/runs/{job}-{uuid.uuid4().hex}"
 
 
 def read_stream(spark: SparkSession, source: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -35,6 +35,16 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet folder that a stream writes, or no rows while it does not exist yet. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch under ``path/batch_id=<id>``, replacing a previous attempt of it."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -43,10 +53,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All micro-batches written by :func:`write_batch`, with their ``batch_id``; empty if none."""
     full = StructType([*schema.fields]).add("batch_id", IntegerType())
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    return read_if_written(spark, path, full)
 
 
 def latest_by_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:

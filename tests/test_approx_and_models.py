@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staffgrid.plans import analytics, attrition
 from staffgrid.sources.tables import Tables
+from tests import tiny
 
 AS_OF = dt.date(2026, 1, 1)
 
@@ -76,3 +77,12 @@ def test_attrition_model_beats_chance_on_held_out_rows(spark, sf001):
     active = t.employee.filter((F.col("is_deleted") == "N") & (F.col("status") == 1)).count()
     assert out.count() == active
     assert out.filter((F.col("risk_score") < 0) | (F.col("risk_score") > 1)).count() == 0
+
+
+def test_distinct_counts_of_small_and_large_tenants(spark):
+    sizes = {1: 0, 2: 1, 3: 13, 4: 3000}
+    rows = [tiny.employee(org * 10_000 + i, org, mobile=f"9{i:09d}" if i < n else "")
+            for org, n in sizes.items() for i in range(max(n, 1))]
+    found = analytics.approx_distinct_identifiers(tiny.tables(spark, employee=rows)).collect()
+    for row in found:
+        assert abs(row.distinct_mobile - sizes[row.organization_id_fk]) <= 0.05 * sizes[row.organization_id_fk]

@@ -82,3 +82,9 @@ def test_request_tables_are_written_per_endpoint_with_the_quarantine(spark):
     assert spark.read.parquet(f"{out}/delete").count() == 0
     quarantine = {r.request_seq: r.quarantine_reason for r in spark.read.parquet(f"{out}/quarantine").collect()}
     assert quarantine == {2: "malformed body", 3: "empty body"}
+
+
+def test_bodies_that_are_not_one_valid_object_are_quarantined(spark):
+    bodies = ['{"a":1} {"b":2}', '{"a":1}}', "{'a':'x'}", '{"a":NaN}', '{"a":1},{"b":2}']
+    got = parsed(spark, [request(i, "delete", body) for i, body in enumerate(bodies)])
+    assert all(found == (None, "malformed body") for found in got.values())
