@@ -24,6 +24,7 @@ from staffgrid.sources.tables import Tables, table_glob
 from staffgrid.streaming import change_log as log_streams
 from staffgrid.streaming import ingest, processor
 from staffgrid.streaming.common import run_until_caught_up, scratch_dir
+from staffgrid.streaming.versions import TableVersions
 
 # The as-of date and time of the standard runs: change stamps, tenure and probation horizons.
 AS_OF_DATE = dt.date(2026, 1, 1)
@@ -353,12 +354,23 @@ def request_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_ingested_requests(spark, f"{run}/out")
 
 
+FINAL_EMPLOYEE = [
+    "id", "organization_id_fk", "emp_no", "fname", "mname", "lname", "gender", "dob", "mobile", "email", "email_office",
+    "address_current", "address_permanent", "aadhaar_no", "pan_no", "uan_no", "esic_no", "bank_name", "bank_accnt_no",
+    "bank_branch", "bank_ifsc", "employee_type", "shift", "department_code", "level_code", "posting_location",
+    "manager_empid", "is_manager", "date_of_joining", "probation_period_end_date", "date_of_leaving", "status",
+    "isblocked", "is_deleted", "updated_by", "update_datetime", "deleted_by", "deleted_datetime",
+]
+
+
 def process_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all requests in arrival order, write every table they change, and return the employees."""
     run = scratch_dir(spark, "request_processor")
     run_until_caught_up(processor.start_request_processor(
         spark, table_glob(tables_dir, "change_requests"), tables_dir, f"{run}/store", f"{run}/checkpoint",
         as_of=AS_OF_TIME))
-    return processor.read_outcomes(spark, f"{run}/store")
+    final = TableVersions(spark, tables_dir, f"{run}/store").write_current(f"{run}/tables")
+    return final.employee.select(*FINAL_EMPLOYEE)
 
 
 # Export and models -------------------------------------------------------------------

@@ -23,6 +23,7 @@ INT = IntegerType()
 D = DateType()
 TS = TimestampNTZType()
 LEAVE = DecimalType(5, 1)
+MONEY = DecimalType(12, 2)
 
 
 def _struct(*cols: tuple[str, object]) -> StructType:
@@ -107,7 +108,16 @@ CHANGE_REQUESTS = _struct(
 )
 
 EMPLOYEE_PAYSCALE = _struct(
-    ("employee_id_fk", L), ("is_deleted", S), ("deleted_by", S), ("deleted_datetime", TS),
+    ("id", L), ("employee_id_fk", L), ("effective_from", D), ("annual_salary", MONEY), ("create_datetime", TS),
+    ("created_by", S), ("is_deleted", S), ("deleted_by", S), ("deleted_datetime", TS),
+)
+
+ORGANIZATION_MASTER_DEPARTMENT = _struct(("id", L), ("code", S), ("value", S))
+
+ORGANIZATION_MASTER_DESIGNATION = _struct(("id", L), ("value", S))
+
+ORGANIZATION_MASTER_LEVEL = _struct(
+    ("organization_id_fk", L), ("level_code", S), ("min_salary", MONEY), ("max_salary", MONEY),
 )
 
 TABLES: dict[str, StructType] = {
@@ -124,4 +134,7 @@ TABLES: dict[str, StructType] = {
     "employee_change_log": EMPLOYEE_CHANGE_LOG,
     "change_requests": CHANGE_REQUESTS,
     "employee_payscale": EMPLOYEE_PAYSCALE,
+    "organization_master_department": ORGANIZATION_MASTER_DEPARTMENT,
+    "organization_master_designation": ORGANIZATION_MASTER_DESIGNATION,
+    "organization_master_level": ORGANIZATION_MASTER_LEVEL,
 }

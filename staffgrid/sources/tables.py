@@ -98,3 +98,19 @@ class Tables:
     @cached_property
     def change_requests(self) -> DataFrame:
         return self.table("change_requests")
+
+    @cached_property
+    def employee_payscale(self) -> DataFrame:
+        return self.table("employee_payscale")
+
+    @cached_property
+    def organization_master_department(self) -> DataFrame:
+        return self.table("organization_master_department")
+
+    @cached_property
+    def organization_master_designation(self) -> DataFrame:
+        return self.table("organization_master_designation")
+
+    @cached_property
+    def organization_master_level(self) -> DataFrame:
+        return self.table("organization_master_level")
