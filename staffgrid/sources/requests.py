@@ -22,6 +22,12 @@ FORM = "application/x-www-form-urlencoded"
 EMPTY_BODY = "empty body"
 MALFORMED_BODY = "malformed body"
 
+# JSON text up to a number outside quotes, and that number; an object without nested values; a likely fraction.
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+NUMBER_AFTER_TEXT = rf'\G([^"0-9-]*+(?:{JSON_STRING}[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+FLAT_OBJECT = rf'^\s*\{{[^"\[{{]*+(?:{JSON_STRING}[^"\[{{]*+)*+\z'
+FRACTION = r"[0-9][.eE]"
+
 ENDPOINTS = ("add", "update_personal_details", "update_work_details", "update_salary_details", "update_status",
              "assign_team_member", "remove_team_member", "delete")
 
@@ -40,22 +46,26 @@ def _last_key_wins(entries: Column) -> Column:
 
 def _form_pairs(body: Column) -> Column:
     """(key, value) structs of a URL-encoded form: split at '&', then at the first '='
-    ('' when there is none), '+' as space and percent-decoding; a bad escape gives a NULL."""
-    return F.transform(F.split(body, "&", -1), lambda p: F.struct(
+    ('' when there is none), '+' as space and percent-decoding; a bad escape gives a NULL.
+    A piece with an empty key, as after a trailing '&', is left out."""
+    pairs = F.transform(F.split(body, "&", -1), lambda p: F.struct(
         F.try_url_decode(F.substring_index(p, "=", 1)).alias("key"),
         F.try_url_decode(F.when(F.instr(p, "=") > 0, F.substr(p, F.instr(p, "=") + 1)).otherwise(F.lit("")))
         .alias("value")))
+    return F.filter(pairs, lambda kv: kv["key"].isNull() | kv["value"].isNull() | (kv["key"] != ""))
 
 
 def _one_json_object(body: Column) -> Column:
     """The members of a body that is exactly one valid JSON object, else NULL.
 
     Read as a list with an empty object after the body, a body with anything behind its object has another length
-    or does not parse.
+    or does not parse. Spark rewrites fractions (1.50 as 1.5), so the numbers of a valid body without nested values
+    are quoted to keep their text; beside nested values they are left as Spark writes them.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     both = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), "array<map<string,string>>", strict)
-    return F.when(F.size(both) == 2, both[0])
+    quoted = F.from_json(F.regexp_replace(body, NUMBER_AFTER_TEXT, '$1"$2"'), "map<string,string>", strict)
+    return F.when(F.size(both) == 2, F.when(body.rlike(FRACTION) & body.rlike(FLAT_OBJECT), quoted).otherwise(both[0]))
 
 
 def parse_requests(raw: DataFrame) -> DataFrame:

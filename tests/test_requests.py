@@ -88,3 +88,18 @@ def test_bodies_that_are_not_one_valid_object_are_quarantined(spark):
     bodies = ['{"a":1} {"b":2}', '{"a":1}}', "{'a':'x'}", '{"a":NaN}', '{"a":1},{"b":2}']
     got = parsed(spark, [request(i, "delete", body) for i, body in enumerate(bodies)])
     assert all(found == (None, "malformed body") for found in got.values())
+
+
+def test_numbers_keep_their_text(spark):
+    bodies = ['{"a": 1.50, "b": "x 2.0, \\" 3.10"}', '{"a":1e5,"b":-0.10}', '{"a":12345678901234567890.5}',
+              '{"a": 2.50, "b": {"c": [1, 2]}}']
+    rows = frame(spark, "change_requests", [request(i, "delete", b) for i, b in enumerate(bodies)])
+    got = {r.request_seq: r.fields for r in load_change_requests(rows).collect()}
+    assert got == {0: {"a": "1.50", "b": 'x 2.0, " 3.10'}, 1: {"a": "1e5", "b": "-0.10"},
+                   2: {"a": "12345678901234567890.5"}, 3: {"a": "2.5", "b": '{"c":[1,2]}'}}
+
+
+def test_form_pieces_without_a_key_are_left_out(spark):
+    rows = frame(spark, "change_requests", [request(1, "delete", "a=1&=2&b&", FORM), request(2, "delete", "=%zz", FORM)])
+    got = {r.request_seq: r.fields for r in load_change_requests(rows).collect()}
+    assert got == {1: {"a": "1", "b": ""}, 2: None}

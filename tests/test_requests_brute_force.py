@@ -49,7 +49,8 @@ def parse_python(content_type, body):
                 if re.search(r"%(?![0-9A-Fa-f]{2})", raw):
                     return None, "malformed body"
                 parts.append(unquote(raw.replace("+", " "), errors="replace"))
-            out[parts[0]] = parts[1]
+            if parts[0]:
+                out[parts[0]] = parts[1]
         return out, None
     return None, "malformed body"
 
