@@ -214,6 +214,15 @@ def missing_values_by_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.missing_values_by_tenant(_t(spark, tables_dir))
 
 
+def payroll_cost_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.payroll_cost_by_department(_t(spark, tables_dir), as_of=AS_OF_DATE)
+
+
+def employee_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.employee_listing(_t(spark, tables_dir), is_blocked="0", rule="FLEXI_HOURS", employee_type="F",
+                                    posting_location="A")
+
+
 # Requests and validation ----------------------------------------------------
 
 def _requests(spark: SparkSession, tables_dir: str, *endpoints: str) -> DataFrame:

@@ -189,3 +189,31 @@ def approx_most_changed_employees(t: Tables, support: float = 0.005) -> DataFram
     joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
     return joined.filter(F.col("approx_changes") >= F.col("_n") * support).select(
         "employee_id_fk", "approx_changes", (F.col("approx_changes") / F.col("_n")).alias("share"))
+
+
+def payroll_cost_by_department(t: Tables, as_of: dt.date) -> DataFrame:
+    """Yearly pay of live employees of status 1 or 2 per tenant and department, and how many are paid outside the
+    salary band of their level.
+
+    An employee's pay is the undeleted pay row in force at ``as_of``. Pay rows, departments and bands are reduced to
+    one row per key before they meet the employees.
+    """
+    pay = t.employee_payscale.filter((F.col("is_deleted") == "N") & (F.col("effective_from") <= F.lit(as_of))).groupBy(
+        "employee_id_fk").agg(F.max(F.struct("effective_from", "id", "annual_salary")).alias("_pay")).select(
+        "employee_id_fk", F.col("_pay.annual_salary").alias("pay"))
+    bands = t.organization_master_level.groupBy(
+        F.col("organization_id_fk").alias("_b_org"), F.col("level_code").alias("_b_level")).agg(
+        F.min(F.struct("min_salary", F.col("max_salary").isNull(), "max_salary")).alias("band"))
+    names = t.organization_master_department.groupBy("code").agg(F.min_by("value", "id").alias("department_name"))
+    emp = t.employee.filter(is_live() & F.col("status").isin(1, 2)).select(
+        "id", "organization_id_fk", "department_code", "level_code")
+    paid = emp.join(pay, F.col("id") == F.col("employee_id_fk"), "left").join(
+        bands, (F.col("organization_id_fk") == F.col("_b_org")) & (F.col("level_code") == F.col("_b_level")), "left")
+    cost = paid.groupBy("organization_id_fk", "department_code").agg(
+        F.count("*").alias("headcount"), F.count("pay").alias("paid_count"),
+        F.sum("pay").cast("decimal(22,2)").alias("annual_cost"),
+        F.count_if(F.col("pay") < F.col("band.min_salary")).alias("below_band"),
+        F.count_if(F.col("pay") > F.col("band.max_salary")).alias("above_band"))
+    return cost.join(names, F.col("department_code") == F.col("code"), "left").select(
+        "organization_id_fk", "department_code", "department_name", "headcount", "paid_count", "annual_cost",
+        "below_band", "above_band")

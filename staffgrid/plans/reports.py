@@ -67,14 +67,16 @@ def _with_manager(df: DataFrame, employee: DataFrame, columns: dict[str, str],
     return keyed.join(people, cond, "left").drop("_m_org", "_m_alone", "_m_no", "_k_alone", "_k_no")
 
 
-def employee_roster(t: Tables) -> DataFrame:
-    """Denormalised roster of every live employee of status 1-4 in all tenants.
+def employee_roster(t: Tables, employees: DataFrame | None = None) -> DataFrame:
+    """Denormalised roster of every live employee of status 1-4 in all tenants, or of the live ones of ``employees``.
 
     Resolves the employee's first office, sorted rule codes, organization,
     manager (same tenant, exact number), shift (same tenant, code ignoring
     case) and posting state (any posting status). Unsorted.
     """
-    emp = t.employee.filter(is_live() & F.col("status").isin(*STATUSES))
+    if employees is None:
+        employees = t.employee.filter(F.col("status").isin(*STATUSES))
+    emp = employees.filter(is_live())
     offices = first_office_by_employee(t.employee_location_mapping, t.employee_location).drop("location_code")
     rules = rule_codes_by_employee(t.employee_rule_mapping)
     org = t.organization.groupBy("id").agg(F.min(F.struct("name", "code")).alias("_o")).select(
@@ -387,18 +389,21 @@ def next_employee_numbers(t: Tables) -> DataFrame:
         F.when(F.col("_f").isNull(), F.lit(NUMBER_EXHAUSTED)).alias("message"))
 
 
-def roster_filter_selection(t: Tables, organization_id: int, is_blocked: str | None = None,
-                            status: str | None = None, is_manager: bool = False, rule: str | None = None,
-                            emp_no: str | None = None, employee_type: str | None = None,
-                            posting_location: str | None = None, state_code: str | None = None) -> DataFrame:
-    """Ids a tenant's roster keeps under its optional filters.
+def filtered_employees(t: Tables, organization_id: int | None = None, is_blocked: str | None = None,
+                       status: str | None = None, is_manager: bool = False, rule: str | None = None,
+                       emp_no: str | None = None, employee_type: str | None = None,
+                       posting_location: str | None = None, state_code: str | None = None) -> DataFrame:
+    """Employees, deleted ones included, that pass the listing's optional filters.
 
-    status: absent keeps 1-4, '1'-'4' keeps that status, anything else adds no
-    filter. posting_location 'N' keeps nothing; absent or 'A' keeps all unless a
-    state is given, which keeps employees posted (active or not) in that state;
-    any other value is an equality and the state is ignored.
+    organization_id: absent keeps every tenant. status: absent keeps 1-4,
+    '1'-'4' keeps that status, anything else adds no filter. posting_location
+    'N' keeps nothing; absent or 'A' keeps all unless a state is given, which
+    keeps employees posted (active or not) in that state; any other value is an
+    equality and the state is ignored.
     """
-    emp = t.employee.filter(is_live() & (F.col("organization_id_fk") == organization_id))
+    emp = t.employee
+    if organization_id is not None:
+        emp = emp.filter(F.col("organization_id_fk") == organization_id)
     if is_blocked is not None:
         emp = emp.filter(F.col("isblocked") == F.lit(is_blocked).cast("int"))
     if status is None:
@@ -416,15 +421,49 @@ def roster_filter_selection(t: Tables, organization_id: int, is_blocked: str | N
         emp = emp.filter(F.col("employee_type") == employee_type)
     if posting_location == "N":
         emp = emp.filter(F.lit(False))
-    elif posting_location in (None, "A"):
-        if state_code is not None:
-            places = t.organization_master_posting.filter(
-                (F.col("organization_id_fk") == organization_id) & (F.col("state") == state_code)
-            ).select(F.col("value").alias("_place"))
-            emp = emp.join(places, emp["posting_location"] == places["_place"], "left_semi")
-    else:
+    elif posting_location not in (None, "A"):
         emp = emp.filter(F.col("posting_location") == posting_location)
-    return emp.select("id")
+    elif state_code is not None:
+        places = t.organization_master_posting.filter(F.col("state") == state_code).select(
+            F.col("organization_id_fk").alias("_place_org"), F.col("value").alias("_place"))
+        emp = emp.join(places, (emp["organization_id_fk"] == places["_place_org"])
+                       & (emp["posting_location"] == places["_place"]), "left_semi")
+    return emp
+
+
+def roster_filter_selection(t: Tables, organization_id: int, **filters) -> DataFrame:
+    """Ids a tenant's roster keeps under its optional filters (see :func:`filtered_employees`)."""
+    return filtered_employees(t, organization_id, **filters).filter(is_live()).select("id")
+
+
+def employee_listing(t: Tables, **filters) -> DataFrame:
+    """Roster rows under the optional filters of :func:`filtered_employees`, with department and designation names.
+
+    Two counts repeat on every row of a tenant, deleted employees included: active employees without an Aadhaar
+    number, whatever the filters, and employees without a posting who pass them.
+    """
+    passing = filtered_employees(t, **filters)
+    departments = t.organization_master_department.groupBy("code").agg(
+        F.min_by("value", "id").alias("department_name"))
+    designations = t.organization_master_designation.groupBy(F.col("id").alias("_designation")).agg(
+        F.min("value").alias("designation_name"))
+    names = passing.filter(is_live()).select(F.col("id").alias("_id"), "department_code", "designation_id_fk").join(
+        departments, F.col("department_code") == F.col("code"), "left").join(
+        designations, F.col("designation_id_fk") == F.col("_designation"), "left").select(
+        "_id", "department_name", "designation_name")
+    aadhaar = t.employee.filter((F.col("status") == 1) & _blank_aadhaar()).groupBy(
+        F.col("organization_id_fk").alias("_a_org")).agg(F.count("*").alias("_aadhaar"))
+    postings = passing.filter(_blank_posting()).groupBy(F.col("organization_id_fk").alias("_l_org")).agg(
+        F.count("*").alias("_loc"))
+    roster = employee_roster(t, passing)
+    columns = roster.columns
+    at = columns.index("manager_name") + 1
+    return (roster.join(names, F.col("id") == F.col("_id"))
+            .join(aadhaar, F.col("organization_id_fk") == F.col("_a_org"), "left")
+            .join(postings, F.col("organization_id_fk") == F.col("_l_org"), "left")
+            .select(*columns[:at], "department_name", "designation_name", *columns[at:],
+                    F.coalesce("_aadhaar", F.lit(0)).alias("aadhaar_not_assigned_count"),
+                    F.coalesce("_loc", F.lit(0)).alias("loc_not_assigned_count")))
 
 
 def latest_change_by_type(t: Tables) -> DataFrame:

@@ -10,7 +10,8 @@ import duckdb
 
 TABLES = ["employee", "organization", "organization_time_table", "organization_master_posting",
           "employee_location", "config_master", "employee_location_mapping", "employee_rule_mapping",
-          "employee_leave_master", "user_login", "employee_change_log", "change_requests"]
+          "employee_leave_master", "user_login", "employee_change_log", "change_requests", "employee_payscale",
+          "organization_master_department", "organization_master_level"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

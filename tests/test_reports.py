@@ -6,6 +6,7 @@ import datetime as dt
 
 from staffgrid import jobs
 from staffgrid.plans import reports
+from staffgrid.sources.tables import Tables
 from tests.compare import rows_of
 from tests.tiny import employee, tables
 
@@ -83,3 +84,21 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results["1"] == results["13"]
+
+
+def test_listing_rows_are_roster_rows_of_the_selection(spark, sf0001):
+    t = Tables(spark, sf0001)
+    filters = {"is_blocked": "0", "employee_type": "F"}
+    listed = reports.employee_listing(t, **filters)
+    roster = reports.employee_roster(t)
+    wanted = roster.join(reports.filtered_employees(t, **filters).select("id"), "id", "left_semi")
+    got = listed.select(*roster.columns).collect()
+    assert len(got) > 10 and sorted(got, key=lambda r: r.id) == sorted(
+        wanted.select(*roster.columns).collect(), key=lambda r: r.id)
+    people = t.employee.collect()
+    for r in listed.collect():
+        tenant = [e for e in people if e.organization_id_fk == r.organization_id_fk]
+        assert r.aadhaar_not_assigned_count == sum(e.status == 1 and not e.aadhaar_no for e in tenant)
+        assert r.loc_not_assigned_count == sum(
+            e.status in (1, 2, 3, 4) and e.isblocked == 0 and e.employee_type == "F"
+            and e.posting_location in (None, "", " ") for e in tenant)
