@@ -74,9 +74,8 @@ def employee_roster(t: Tables, employees: DataFrame | None = None) -> DataFrame:
     manager (same tenant, exact number), shift (same tenant, code ignoring
     case) and posting state (any posting status). Unsorted.
     """
-    if employees is None:
-        employees = t.employee.filter(F.col("status").isin(*STATUSES))
-    emp = employees.filter(is_live())
+    emp = (t.employee.filter(is_live() & F.col("status").isin(*STATUSES)) if employees is None
+           else employees.filter(is_live()))
     offices = first_office_by_employee(t.employee_location_mapping, t.employee_location).drop("location_code")
     rules = rule_codes_by_employee(t.employee_rule_mapping)
     org = t.organization.groupBy("id").agg(F.min(F.struct("name", "code")).alias("_o")).select(
