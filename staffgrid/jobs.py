@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from staffgrid.operators.changes import ChangeResult
-from staffgrid.plans import analytics, attrition, changes, hierarchy, quality, reports, validation
+from staffgrid.plans import analytics, attrition, changes, hierarchy, history, persons, quality, reports, validation
 from staffgrid.session import reliable_checkpoint
 from staffgrid.sources.export import as_json_documents, export_json_lines
 from staffgrid.sources.requests import load_change_requests, write_request_tables
@@ -223,6 +223,17 @@ def employee_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     posting_location="A")
 
 
+def duplicate_person_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return persons.duplicate_person_groups(_t(spark, tables_dir))
+
+
+def field_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the log rows that cannot be read to a quarantine folder, and return the history of all others."""
+    t = _t(spark, tables_dir)
+    history.unreadable_change_details(t).write.parquet(f"{scratch_dir(spark, 'field_value_history')}/quarantine")
+    return history.field_value_history(t)
+
+
 # Requests and validation ----------------------------------------------------
 
 def _requests(spark: SparkSession, tables_dir: str, *endpoints: str) -> DataFrame:

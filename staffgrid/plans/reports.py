@@ -130,22 +130,28 @@ def completeness_offenders(t: Tables) -> DataFrame:
         _blank_aadhaar().alias("missing_aadhaar"), _blank_posting().alias("missing_posting"))
 
 
-def roster_completeness(t: Tables) -> DataFrame:
+def _missing_aadhaar_counts(t: Tables) -> DataFrame:
+    """``_a_org`` and ``_a_count``: each tenant's employees of status 1 without an Aadhaar number."""
+    return t.employee.filter((F.col("status") == 1) & _blank_aadhaar()).groupBy(
+        F.col("organization_id_fk").alias("_a_org")).agg(F.count("*").alias("_a_count"))
+
+
+def roster_completeness(t: Tables, **filters) -> DataFrame:
     """Per tenant with a roster, the counts and sentences about missing Aadhaar
     numbers and posting locations, deleted employees included.
 
-    The Aadhaar count covers status 1 only while its list covers status 1-4, so
-    the two can differ. One pass over the employee table, one aggregate.
+    The optional filters are those of :func:`filtered_employees`. The Aadhaar count covers the tenant's
+    employees of status 1, whatever the filters, while its list covers those who pass them, so the two can differ.
     """
-    emp = t.employee.filter(F.col("status").isin(*STATUSES))
     key = F.struct("emp_no", "id")
-    agg = emp.groupBy("organization_id_fk").agg(
+    agg = filtered_employees(t, **filters).groupBy("organization_id_fk").agg(
         F.count_if(is_live()).alias("_roster"),
-        F.count_if((F.col("status") == 1) & _blank_aadhaar()).alias("aadhaar_not_assigned_count"),
         F.collect_list(F.when(_blank_aadhaar(), key)).alias("_aadhaar"),
         F.count_if(_blank_posting()).alias("loc_not_assigned_count"),
         F.collect_list(F.when(_blank_posting(), key)).alias("_loc"),
     ).filter(F.col("_roster") > 0)
+    agg = agg.join(_missing_aadhaar_counts(t), F.col("organization_id_fk") == F.col("_a_org"), "left").withColumn(
+        "aadhaar_not_assigned_count", F.coalesce("_a_count", F.lit(0)))
     return agg.select(
         "organization_id_fk", "aadhaar_not_assigned_count",
         _number_sentence(F.col("aadhaar_not_assigned_count"), F.col("_aadhaar"),
@@ -439,7 +445,8 @@ def employee_listing(t: Tables, **filters) -> DataFrame:
     """Roster rows under the optional filters of :func:`filtered_employees`, with department and designation names.
 
     Two counts repeat on every row of a tenant, deleted employees included: active employees without an Aadhaar
-    number, whatever the filters, and employees without a posting who pass them.
+    number, whatever the filters, and employees without a posting who pass them. :func:`roster_completeness` words
+    them as messages under the same filters.
     """
     passing = filtered_employees(t, **filters)
     departments = t.organization_master_department.groupBy("code").agg(
@@ -450,18 +457,16 @@ def employee_listing(t: Tables, **filters) -> DataFrame:
         departments, F.col("department_code") == F.col("code"), "left").join(
         designations, F.col("designation_id_fk") == F.col("_designation"), "left").select(
         "_id", "department_name", "designation_name")
-    aadhaar = t.employee.filter((F.col("status") == 1) & _blank_aadhaar()).groupBy(
-        F.col("organization_id_fk").alias("_a_org")).agg(F.count("*").alias("_aadhaar"))
     postings = passing.filter(_blank_posting()).groupBy(F.col("organization_id_fk").alias("_l_org")).agg(
         F.count("*").alias("_loc"))
     roster = employee_roster(t, passing)
     columns = roster.columns
     at = columns.index("manager_name") + 1
     return (roster.join(names, F.col("id") == F.col("_id"))
-            .join(aadhaar, F.col("organization_id_fk") == F.col("_a_org"), "left")
+            .join(_missing_aadhaar_counts(t), F.col("organization_id_fk") == F.col("_a_org"), "left")
             .join(postings, F.col("organization_id_fk") == F.col("_l_org"), "left")
             .select(*columns[:at], "department_name", "designation_name", *columns[at:],
-                    F.coalesce("_aadhaar", F.lit(0)).alias("aadhaar_not_assigned_count"),
+                    F.coalesce("_a_count", F.lit(0)).alias("aadhaar_not_assigned_count"),
                     F.coalesce("_loc", F.lit(0)).alias("loc_not_assigned_count")))
 
 
