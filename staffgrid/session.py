@@ -70,10 +70,13 @@ def reliable_checkpoint(df):
     a plain Parquet relation: lineage is cut (a lost executor re-reads the
     files, not the source tables), and, unlike ``DataFrame.checkpoint``, the
     new relation carries no constraints inherited from the old plan, which
-    keeps planning of wide projections built on top of it fast.
+    keeps planning of wide projections built on top of it fast. The folder is
+    removed when the application ends.
     """
     import uuid
     spark = df.sparkSession
     path = f"{require_checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -61,24 +62,52 @@ def test_heavy_hitters_exact_enough(spark, sf001):
         assert abs(r.share - r.approx_changes / n) < 1e-12
 
 
-def test_attrition_model_beats_chance_on_held_out_rows(spark, sf001):
+def test_attrition_scores_cover_active_employees(spark, sf001):
     t = Tables(spark, sf001)
-    features = attrition.attrition_features(t, AS_OF)
-    train, test = features.randomSplit([0.7, 0.3], seed=42)
-    model = attrition.fit_attrition_model(train)
-    scored = attrition.score(model, test).select("label", "risk_score").collect()
-    pos = [r.risk_score for r in scored if r.label == 1.0]
-    neg = [r.risk_score for r in scored if r.label == 0.0]
-    assert pos and neg
-    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
-    auc = wins / (len(pos) * len(neg))
-    assert auc > 0.6, auc
     out = attrition.attrition_risk_scores(t, AS_OF)
     active = t.employee.filter((F.col("is_deleted") == "N") & (F.col("status") == 1)).count()
     assert out.count() == active
     assert out.filter((F.col("risk_score") < 0) | (F.col("risk_score") > 1)).count() == 0
 
 
+def attrition_tables(spark, people: int, cleared: bool):
+    """Made-up employees of whom mostly those with recent work changes left during 2025."""
+    past, rng = dt.datetime(2024, 6, 1), random.Random(5)
+    employees, log = [], []
+    for i in range(people):
+        busy = rng.random() < 0.5
+        left = rng.random() < (0.7 if busy else 0.1)
+        employees.append(tiny.employee(
+            i, status=3 if left else 1, date_of_joining=dt.date(2015, 1, 1), is_manager=0 if left and cleared else 1,
+            date_of_leaving=dt.date(2025, 5, 1) if left else None, manager_empid=None if left and cleared else "1"))
+        log += [{"id": 10 * i + k, "employee_id_fk": i, "type_of_change": "WORKING_DETAILS", "create_datetime": past}
+                for k in range(3 * busy)]
+        if left:
+            log.append({"id": 10 * i + 9, "employee_id_fk": i, "type_of_change": "DEACTIVATE_EMPLOYMENT",
+                        "create_datetime": dt.datetime(2025, 5, 1)})
+    return tiny.tables(spark, employee=employees, employee_change_log=log)
+
+
+def test_attrition_model_beats_chance_on_held_out_rows(spark):
+    features = attrition.labelled_features(attrition_tables(spark, 400, True), dt.date(2025, 1, 1), AS_OF)
+    train, test = features.filter("id % 3 > 0"), features.filter("id % 3 = 0")
+    scored = attrition.score(attrition.fit_attrition_model(train), test).select("label", "risk_score").collect()
+    pos = [r.risk_score for r in scored if r.label == 1.0]
+    neg = [r.risk_score for r in scored if r.label == 0.0]
+    assert pos and neg
+    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+    assert wins / (len(pos) * len(neg)) > 0.6
+
+
+def test_attrition_features_ignore_what_leaving_changes(spark):
+    at = dt.date(2025, 1, 1)
+    kept, cleared = (sorted(attrition.labelled_features(attrition_tables(spark, 40, c), at, AS_OF).collect())
+                     for c in (False, True))
+    assert kept == cleared
+    assert {r.recent_deactivations for r in cleared} == {0.0}
+    assert {r.label for r in cleared} == {0.0, 1.0}
+
+
 def test_distinct_counts_of_small_and_large_tenants(spark):
     sizes = {1: 0, 2: 1, 3: 13, 4: 3000}
     rows = [tiny.employee(org * 10_000 + i, org, mobile=f"9{i:09d}" if i < n else "")
