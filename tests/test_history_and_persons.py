@@ -1,4 +1,4 @@
-"""Field histories against a plain reader of the log text, and groups of duplicate records on built rows."""
+"""Field histories against a plain reader of the log text; duplicate records and filtered messages on built rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from staffgrid.plans import history, persons
+from staffgrid.plans import history, persons, reports
 from staffgrid.sources.tables import Tables
 from tests import tiny
 from tests.conftest import data_root
@@ -92,3 +92,12 @@ def test_duplicate_records_follow_chains_within_a_tenant(spark):
     assert [(found[i].group_id, found[i].group_size, found[i].linked_fields) for i in (2, 3, 4)] == [
         (2, 3, ["mobile"]), (2, 3, ["mobile", "pan_no"]), (2, 3, ["pan_no"])]
     assert not persons.duplicate_person_groups(tiny.tables(spark)).collect()
+
+
+def test_completeness_messages_under_filters(spark):
+    rows = [tiny.employee(1, aadhaar_no="", employee_type="F"), tiny.employee(2, aadhaar_no=None, employee_type="P"),
+            tiny.employee(3, posting_location="Pune", employee_type="F"), tiny.employee(4, 2, employee_type="P")]
+    found = reports.roster_completeness(tiny.tables(spark, employee=rows), employee_type="F").collect()
+    assert [tuple(r) for r in found] == [
+        (1, 2, "2 employee (00001) don't have an Aadhaar number assigned.",
+         1, "1 employee (00001) don't have a Posting Location assigned.")]
