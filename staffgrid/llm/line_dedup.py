@@ -1,59 +1,89 @@
 """Delete runs of lines that repeat earlier text, within a document or across documents.
 
-A run counts once it holds ``RUN_LINES`` lines, or one long line. Every such window of lines selects its smallest
-line hash as fingerprint, so that equal runs select equal fingerprints wherever they stand. Windows that share a
-fingerprint are the match extended to both sides of it; those with equal lines are copies, and all but the first
-in ``doc_id`` order are deleted. Longer runs are covered window by window.
+A run counts by its total length: a repeated run of ``RUN_CHARS`` characters is deleted whole, however many lines it
+has, and so is a shorter line that stands in the table often. What stands first in ``doc_id`` order is kept.
+
+Every line opens a window, the shortest run from it that is long enough, and closes another, the shortest such run up
+to it. A repeated run of that length or more is exactly covered by the windows inside it, and each window is compared
+with its own first place. So a run is found whole even if its parts first stood in different documents, and no two
+documents need to be laid side by side.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-RUN_LINES = 3
-#: A line of this many characters is a run by itself.
-LONG_LINE = 200
+#: Characters from which a repeated run counts.
+RUN_CHARS = 40
+#: A shorter line with a letter is a run by itself if it stands in so many places.
+FREQUENT_LINE = 10
+
+
+def _lines(text: str) -> Column:
+    """The written lines of a text, each with the blank lines after it (the first also with those before)."""
+    return F.split(text, r"\n(?=[^\n]*\S)", -1)
+
 
+def _windows(run_chars: int) -> Column:
+    """The windows of a text's ``lines``: start, number of lines, digest, and whether they are long enough."""
+    def reach(sizes: Column) -> Column:
+        """How many of the sizes it takes to be long enough; NULL if all are too few."""
+        start = F.struct(F.lit(0).alias("count"), F.lit(0).alias("chars"))
+        return F.aggregate(sizes, start, lambda run, size: F.when(run["chars"] >= run_chars, run).otherwise(
+            F.struct((run["count"] + 1).alias("count"), (run["chars"] + size).alias("chars"))),
+            lambda run: F.when(run["chars"] >= run_chars, run["count"]))
+
+    def window(start: Column, count: Column, enough: bool) -> Column:
+        digest = F.unhex(F.md5(F.array_join(F.slice("lines", start + 1, count), "\n").cast("binary")))
+        return F.when(count.isNotNull(), F.struct(start.alias("start"), count.alias("count"), digest.alias("digest"),
+                                                  F.lit(enough).alias("enough")))
 
-def _windows(run_lines: int, long_line: int) -> Column:
-    """All windows of a text's ``lines``: start, number of lines, fingerprint, digest of the lines."""
     def at(i: Column) -> Column:
-        count = F.when(F.length(F.get("lines", i)) >= long_line, 1).otherwise(run_lines)
-        own = F.slice("lines", i + 1, count)
-        return F.struct(i.alias("start"), F.size(own).alias("count"), (F.size(own) == count).alias("complete"),
-                        F.array_min(F.slice("hashes", i + 1, count)).alias("fingerprint"),
-                        F.unhex(F.md5(F.array_join(own, "\n").cast("binary"))).alias("digest"),
-                        F.exists(own, lambda line: F.length(F.trim(line)) > 0).alias("written"))
+        line, one = F.get("lines", i), F.lit(1)
+        # Every line has a character, so no window has more lines than it needs characters.
+        before = F.least(i + 1, F.lit(run_chars))
+        closing = reach(F.reverse(F.slice("sizes", i + 2 - before, before)))
+        short = F.array(window(i, reach(F.slice("sizes", i + 1, run_chars)), True),
+                        window(i + 1 - closing, closing, True),
+                        window(i, F.when(F.lower(line) != F.upper(line), one), False))
+        return F.when(F.get("sizes", i) >= run_chars, F.array(window(i, one, True))).otherwise(short)
 
-    every = F.transform(F.sequence(F.lit(0), F.size("lines") - 1), at)
-    return F.filter(every, lambda w: w["complete"] & w["written"])
+    every = F.flatten(F.transform(F.sequence(F.lit(0), F.size("lines") - 1), at))
+    return F.filter(every, lambda w: w.isNotNull())
 
 
-def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line: int = LONG_LINE) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, run_chars: int = RUN_CHARS, frequent: int = FREQUENT_LINE) -> DataFrame:
     """The documents with repeated runs of lines deleted from ``text``, and how many lines went (``dropped_lines``).
 
-    All rows and columns stay; a text that only repeats others becomes empty, a NULL text stays NULL. Rows equal
-    in ``doc_id`` and text are one document and keep the same lines. A NULL ``doc_id`` comes first in order. A
-    column named ``dropped_lines`` is replaced.
+    White space at the end of a line does not count, and blank lines go with the line before them. All rows and
+    columns stay; a text that only repeats others becomes empty, a NULL text stays NULL. Rows equal in ``doc_id`` and
+    text are one document and keep the same lines. A NULL ``doc_id`` comes first in order. A column named
+    ``dropped_lines`` is replaced.
     """
     docs = docs.drop("dropped_lines")
-    text_key = F.xxhash64("text").alias("text_key")
-    lines = docs.where("text is not null").select("doc_id", text_key, F.split("text", "\n", -1).alias("lines"))
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    windows = hashed.select(F.struct("doc_id", "text_key").alias("document"),
-                            F.explode(_windows(run_lines, long_line)).alias("w")).select("document", "w.*")
-    firsts = (windows.groupBy("fingerprint", "digest")
+    written = F.transform(_lines("text"), lambda line: F.trim(line, F.lit(" \t\r\n\f\v")))
+    lines = docs.where("text is not null").select(
+        F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("document"), written.alias("lines"))
+    sized = lines.withColumn("sizes", F.transform("lines", F.length))
+    windows = sized.select("document", F.explode(_windows(run_chars)).alias("w")).select("document", "w.*")
+    firsts = (windows.groupBy("digest", "enough")
               .agg(F.min(F.struct("document", "start")).alias("first"), F.count("*").alias("copies"))
-              .where("copies > 1"))
-    later = windows.join(firsts, ["fingerprint", "digest"]).where(F.struct("document", "start") != F.col("first"))
+              .where((F.col("copies") > 1) & (F.col("enough") | (F.col("copies") >= frequent)))
+              .select("digest", "enough", "first"))
+    later = windows.join(firsts, ["digest", "enough"]).where(F.struct("document", "start") != F.col("first"))
     runs = F.collect_set(F.sequence("start", F.col("start") + F.col("count") - 1))
     gone = later.groupBy("document").agg(F.array_distinct(F.flatten(runs)).alias("gone_lines")).select(
         F.col("document.doc_id").alias("gone_id"), F.col("document.text_key").alias("gone_key"), "gone_lines")
     matched = docs.join(gone.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("gone_id"))
                         & (F.xxhash64("text") == F.col("gone_key")), "left")
-    split = F.split("text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "gone_lines")
-    shorter = F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n")
+    places = F.sequence(F.lit(0), F.size(_lines("text")) - 1)
+
+    def among(chosen: Column) -> Column:
+        # The outer array has the split text alone, so that it is split once and not for every line.
+        return F.get(F.transform(F.array(_lines("text")), lambda own: F.transform(chosen, lambda i: F.get(own, i))), F.lit(0))
+
+    shorter = F.array_join(among(F.array_except(places, "gone_lines")), "\n")
+    deleted = F.size(F.split(F.array_join(among(F.col("gone_lines")), "\n"), "\n", -1))
     columns = [F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(shorter).alias("text") if c == "text"
                else F.col(f"`{c}`") for c in docs.columns]
-    return matched.select(*columns, F.coalesce(F.size("gone_lines"), F.lit(0)).alias("dropped_lines"))
+    return matched.select(*columns, F.when(F.col("gone_lines").isNull(), 0).otherwise(deleted).alias("dropped_lines"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import uuid
 import zlib
@@ -81,24 +82,55 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {r.node: r.component for r in found} == {i: 0 if i < 100 else 100 for i in [*range(41), *range(100, 130)]}
 
 
-def test_lines_match_a_scan_in_order(docs, texts):
-    seen = set()
-    found = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
-    for i in sorted(texts):
-        if texts[i] is None:
-            assert found[i].text is None
-            continue
-        lines, gone = texts[i].split("\n"), set()
+def without_repeats(texts):
+    """Lay every line beside each earlier place of it, extend the match both ways, and delete the run if it counts."""
+    places, split, kept = {}, {}, {}
+    for i in sorted(i for i, t in texts.items() if t is not None):
+        split[i] = re.split(r"\n(?=[^\n]*\S)", texts[i])
+        for k, line in enumerate(split[i]):
+            places.setdefault(line.strip(), []).append((i, k))
+    same = lambda i, k, j, m: (0 <= k < len(split[i]) and 0 <= m < len(split[j])
+                               and split[i][k].strip() == split[j][m].strip())
+    for i, lines in split.items():
+        gone = set()
         for k, line in enumerate(lines):
-            run = tuple(lines[k:k + (1 if len(line) >= line_dedup.LONG_LINE else line_dedup.RUN_LINES)])
-            complete = len(line) >= line_dedup.LONG_LINE or len(run) == line_dedup.RUN_LINES
-            if complete and any(x.strip(" ") for x in run):
-                if run in seen:
-                    gone |= set(range(k, k + len(run)))
-                seen.add(run)
-        assert found[i].text == "\n".join(x for k, x in enumerate(lines) if k not in gone)
-        assert found[i].dropped_lines == len(gone)
-    assert sum(r.dropped_lines for r in found.values()) > 0
+            own = places[line.strip()]
+            if own[0] < (i, k) and len(own) >= line_dedup.FREQUENT_LINE and re.search(r"[^\W\d_]", line):
+                gone.add(k)
+            for j, m in own[:own.index((i, k))]:
+                if not same(i, k - 1, j, m - 1):
+                    end = next(n for n in range(1, len(lines) + 1) if not same(i, k + n, j, m + n))
+                    if sum(len(x.strip()) for x in lines[k:k + end]) >= line_dedup.RUN_CHARS:
+                        gone |= set(range(k, k + end))
+        kept[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone), sum(lines[k].count("\n") + 1 for k in gone)
+    return kept
+
+
+def test_lines_match_extending_every_pair(docs, texts):
+    found = {r.doc_id: (r.text, r.dropped_lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == without_repeats(texts) | {i: (None, 0) for i, t in texts.items() if t is None}
+    assert sum(n for _, n in found.values()) > 0
+
+
+def test_repeated_runs_go_whole_whatever_their_lines(spark, monkeypatch):
+    # Made up for the test: letters stand for lines, long ones in capitals.
+    line = {c: c * 9 for c in "abcdefgh"} | {c: c * 190 for c in "PQR"} | {"-": "", "z": "All rights reserved."}
+    plans = ["aPbc", "dPbce", "QR", "fQRg", "gz", "hz"]
+    texts = {i: "\n".join(line[c] for c in plan) for i, plan in enumerate(plans)}
+    run = lambda texts: {r.doc_id: (r.text, r.dropped_lines) for r in line_dedup.drop_repeated_lines(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    found = run(texts)
+    assert found[1] == (f"{line['d']}\n{line['e']}", 3) and found[3] == (f"{line['f']}\n{line['g']}", 2)
+    assert found[5] == (texts[5], 0)
+    found = run({i: f"{i}\n{line['z']}" for i in range(line_dedup.FREQUENT_LINE)})
+    assert [found[i][1] for i in sorted(found)] == [0] + [1] * (line_dedup.FREQUENT_LINE - 1)
+    rng = random.Random(3)
+    texts = {i: "\n".join(line[rng.choice("abcdefghPQ-")] for _ in range(rng.randint(1, 12))) for i in range(60)}
+    for frequent in (10, 10_000):
+        monkeypatch.setattr(line_dedup, "FREQUENT_LINE", frequent)
+        rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                              frequent=frequent).collect()
+        assert {r.doc_id: (r.text, r.dropped_lines) for r in rows} == without_repeats(texts)
 
 
 def test_token_files_give_back_every_document(spark, docs, texts, tmp_path):
