@@ -63,8 +63,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deal all documents to 40 shards in random order."""
-    return sharding.shard_order(documents(spark, tables_dir), shards=40).withColumn("law", F.lit("key"))
+    """Write all documents to 40 shards in random order and say where each lies."""
+    path = f"{require_checkpoint_dir(spark).rstrip('/')}/shards/{uuid.uuid4().hex}"
+    written = sharding.write_shards(documents(spark, tables_dir), path, shards=40)
+    return sharding.shard_places(written, shards=40).withColumn("law", F.lit("key"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Deal a table to shards in random order by a two-pass external shuffle.
+"""Deal a table to shards in random order by a two-pass external shuffle, and write them.
 
-The first pass scatters rows to shards by a seeded hash of ``doc_id``, and within a shard to buckets small enough
-for memory. The second shuffles each bucket (Spark's ``shuffle`` swaps elements as Fisher and Yates do) and
-numbers the shard's rows bucket by bucket. A row's shard depends on its ``doc_id`` and the number of shards
+The first pass scatters whole rows to shards by a seeded hash of ``doc_id``, and within a shard to buckets small
+enough for memory. The second shuffles each bucket (Spark's ``shuffle`` swaps elements as Fisher and Yates do),
+numbers the shard's rows bucket by bucket and writes them in that order. A row's shard depends on its ``doc_id`` and the number of shards
 alone, and one more shard takes rows from the others without moving any row between them.
 """
 
@@ -10,8 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from staffgrid.llm.ordering import shuffle_partitions
-
 #: Bytes of text in a bucket.
 BUCKET_BYTES = 64 << 20
 #: Jumps after which a row stays. A row jumps about log(shards) times; no number of shards needs as many as this.
@@ -31,35 +29,39 @@ def shard_of(key: Column, shards: int, seed: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_MOST_JUMPS)), start, jump)["shard"].cast("int")
 
 
-def shard_order(docs: DataFrame, shards: int, seed: int = 17, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Where each document goes: ``doc_id``, ``size`` (UTF-8 bytes of ``text`` plus 16), ``text_crc32``, ``shard``,
-    ``slot`` (gapless from 0 in each shard) and ``grown_shard``, its shard if there were one more.
+def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 17, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Write all rows to a new folder with one folder per shard, and return them as read from there.
 
-    A NULL text has no bytes. NULL and repeated ids are rows like others; equal ids share a shard. Other columns
-    are ignored, and an empty table gives no rows.
+    Every row keeps its columns and gets ``shard`` and ``slot`` (gapless from 0 in each shard); columns with these
+    names are replaced. A shard's files, by name, hold its rows in order of ``slot``. NULL and repeated ids are rows
+    like others; equal ids share a shard. Columns must be of types that can be sorted.
     """
-    rows = docs.select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    docs = docs.drop("shard", "slot")
+    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
-    dealt = rows.select(
-        shard_of(F.col("doc_id"), shards, seed).alias("shard"),
-        F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(buckets)).alias("bucket"),
-        F.struct(F.xxhash64(F.lit(seed + 2), "doc_id").alias("draw"), "doc_id", "size", "text_crc32").alias("row"))
-    # With rows and buckets sorted first, reruns draw the same order, whatever order the rows arrived in.
-    filled = (dealt.repartition(shuffle_partitions(docs), "shard", "bucket").groupBy("shard", "bucket")
-              .agg(F.sort_array(F.collect_list("row")).alias("rows")).sortWithinPartitions("shard", "bucket")
-              .withColumn("rows", F.shuffle("rows", seed)))
-    before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    based = filled.withColumn("base", F.coalesce(F.sum(F.size("rows")).over(before), F.lit(0)))
-    return based.select("shard", "base", F.posexplode("rows").alias("place", "row")).select(
-        "row.doc_id", "row.size", "row.text_crc32", "shard", (F.col("base") + F.col("place")).alias("slot"),
-        shard_of(F.col("row.doc_id"), shards + 1, seed).alias("grown_shard"))
+    bucket = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(buckets))
+    pile = (shard_of(F.col("doc_id"), shards, seed) * buckets + bucket).cast("int").alias("pile")
+    # One row per bucket.
+    before = Window.partitionBy(F.floor(F.col("of") / buckets)).orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
+    bases = docs.select(pile.alias("of")).groupBy("of").count().select(
+        "of", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
+    row = F.struct(F.xxhash64(F.lit(seed + 2), "doc_id").alias("draw"), F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+                   .alias("record"))
+    # With a bucket's rows sorted first, reruns draw the same order, whatever order the rows arrived in.
+    filled = (docs.select(pile, row.alias("row")).repartitionById(shards * buckets, F.col("pile")).groupBy("pile")
+              .agg(F.sort_array(F.collect_list("row")).alias("rows")).withColumn("rows", F.shuffle("rows", seed)))
+    placed = filled.join(F.broadcast(bases), F.col("pile") == F.col("of")).select(
+        "pile", "base", F.posexplode("rows").alias("place", "row")).select(
+        "row.record.*", (F.col("base") + F.col("place")).alias("slot"),
+        F.floor(F.col("pile") / buckets).cast("int").alias("shard"))
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
-def write_shards(docs: DataFrame, order: DataFrame, path: str) -> None:
-    """Write the documents as one folder per shard, each shard's rows sorted by slot. Needs unique ``doc_id``."""
-    placed = docs.join(order.select("doc_id", "shard", "slot"), "doc_id")
-    (placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+def shard_places(written: DataFrame, shards: int, seed: int = 17) -> DataFrame:
+    """Where each written row lies: ``doc_id``, ``size`` (UTF-8 bytes of ``text`` plus 16), ``text_crc32``, ``shard``,
+    ``slot`` and ``grown_shard``, its shard if there were one more. A NULL text has no bytes."""
+    return written.select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "shard", "slot",
+        shard_of(F.col("doc_id"), shards + 1, seed).alias("grown_shard"))

@@ -221,15 +221,31 @@ def test_fingerprints_follow_the_next_document(docs, texts):
         assert by_text.setdefault(texts[i] or "", found[i].fingerprint) == found[i].fingerprint
 
 
-def test_shards_are_gapless_and_grow_into_the_new_one_only(docs, texts):
-    rows = sharding.shard_order(docs, 5, bucket_bytes=20_000).collect()
+def shard_places(docs, folder, shards, **settings):
+    written = sharding.write_shards(docs, str(folder / uuid.uuid4().hex), shards, **settings)
+    return sharding.shard_places(written, shards)
+
+
+def test_shards_are_gapless_and_grow_into_the_new_one_only(docs, texts, tmp_path):
+    rows = shard_places(docs, tmp_path, 5, bucket_bytes=20_000).collect()
     assert sorted(r.doc_id for r in rows) == sorted(texts)
     for shard in range(5):
         own = sorted(r.slot for r in rows if r.shard == shard)
         assert own == list(range(len(own)))
     assert all(r.grown_shard in (r.shard, 5) and r.text_crc32 == zlib.crc32((texts[r.doc_id] or "").encode())
                for r in rows)
-    assert sorted(rows) == sorted(sharding.shard_order(docs.repartition(7), 5, bucket_bytes=20_000).collect())
+    assert sorted(rows) == sorted(shard_places(docs.repartition(7), tmp_path, 5, bucket_bytes=20_000).collect())
+
+
+def test_written_shards_hold_every_row_in_order(spark, docs, tmp_path):
+    rows = docs.union(docs.where("doc_id < 30")).union(docs.where("doc_id < 9").withColumn("doc_id", F.lit(None)))
+    path = tmp_path / "shards"
+    written = sharding.write_shards(rows, str(path), 3, bucket_bytes=20_000)
+    own = [c for c in docs.columns if c != "shard"]
+    assert Counter(written.select(own).collect()) == Counter(rows.select(own).collect())
+    for folder in path.glob("shard=*"):
+        slots = [r.slot for file in sorted(folder.glob("part-*")) for r in spark.read.parquet(str(file)).collect()]
+        assert slots == list(range(len(slots)))
 
 
 def test_mix_meets_its_targets(docs, texts):
@@ -276,7 +292,7 @@ def test_empty_tables_and_repeated_rows(spark, docs, tmp_path):
                 line_dedup.drop_repeated_lines, fingerprints.fingerprint_with_next,
                 lambda d: language.identify_languages(d, language.labelled_samples(d)),
                 lambda d: quality.judge_quality(d, quality.language_references(d)),
-                lambda d: sharding.shard_order(d, 4),
+                lambda d: shard_places(d, tmp_path, 4),
                 lambda d: packing.pack_documents(d, tokenizer_path(TOKENIZER), 2)):
         assert run(empty).count() == 0
         assert run(twice).count() == twice.count()
