@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenise the mix and pack it into sequences of 4096 tokens."""
+    """Tokenise the mix and pack it into sequences of 4096 tokens; a row is a piece of a sequence with its ids."""
     return packing.pack_documents(docs, tokenizer_path(TOKENIZER), END_ID)
 
 

@@ -53,7 +53,8 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens; one row per piece of a document."""
-    return packing.pack_documents(documents(spark, tables_dir), tokenizer_path(TOKENIZER), END_ID)
+    return packing.piece_checksums(
+        packing.pack_documents(documents(spark, tables_dir), tokenizer_path(TOKENIZER), END_ID))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from staffgrid.llm import (fingerprints, language, line_dedup, mixing, packing, quality, sharding, similarity_join,
                            substring_dedup, token_files)
 from staffgrid.llm.tokenization import tokenizer_path
@@ -158,7 +159,8 @@ def test_a_damaged_frame_is_noticed():
 
 
 def test_packing_places_every_id_once(docs, texts):
-    rows = packing.pack_documents(docs, tokenizer_path(TOKENIZER), 2, 512).collect()
+    packed = packing.pack_documents(docs, tokenizer_path(TOKENIZER), 2, 512)
+    rows = packing.piece_checksums(packed).collect()
     sequences, pieces = {}, {}
     for r in rows:
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
@@ -177,6 +179,17 @@ def test_packing_places_every_id_once(docs, texts):
         assert end == len(ids) == pieces[i][0].doc_tokens
 
 
+def test_sequences_can_be_built_where_ids_repeat(spark, docs, texts):
+    again = docs.where("doc_id < 60").withColumn("doc_id", F.lit(7).cast("long"))
+    sequences = {}
+    for r in corpus_pipeline.pack_sequences(spark, again, "").collect():
+        assert len(r.ids) == r.length
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.ids))
+    built = [i for parts in sequences.values() for _, ids in sorted(parts) for i in ids]
+    documents = Counter(" ".join(map(str, ids_of(t)[:-1])) for i, t in texts.items() if i < 60)
+    assert Counter(x.strip() for x in f" {' '.join(map(str, built))} ".split(" 2 ")[:-1]) == documents
+
+
 def test_histogram_packing_uses_every_length():
     counts = {7: 3, 5: 4, 3: 9, 1: 2}
     used = Counter()
