@@ -9,8 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from staffgrid.llm import (fingerprints, language, line_dedup, mixing, packing, quality, sharding,
-                            similarity_join, substring_dedup, token_files)
+from staffgrid.llm import (fingerprints, language, line_dedup, mixing, packing, quality, ranked_search, sharding,
+                            similarity_join, substring_dedup, token_files, vector_search)
 from staffgrid.llm.tokenization import tokenizer_path
 from staffgrid.session import require_checkpoint_dir
 
@@ -88,3 +88,16 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return similarity_join.similar_documents(documents(spark, tables_dir))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best, to see what of the benchmark the corpus holds."""
+    items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    return ranked_search.best_documents(documents(spark, tables_dir), items, top=50)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth one, in steps of 1/64."""
+    embeddings = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    vectors = embeddings.select("vec_id", vector_search.whole_components(F.col("embedding"), 64).alias("vector"))
+    return vector_search.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, top=20)
