@@ -234,6 +234,18 @@ def field_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.field_value_history(t)
 
 
+def employee_table_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.employee_table_as_of(_t(spark, tables_dir), dt.datetime(2024, 1, 1))
+
+
+def edit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.edit_sessions(_t(spark, tables_dir), _requests(spark, tables_dir))
+
+
+def staff_on_duty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.staff_on_duty(_t(spark, tables_dir))
+
+
 # Requests and validation ----------------------------------------------------
 
 def _requests(spark: SparkSession, tables_dir: str, *endpoints: str) -> DataFrame:
@@ -351,6 +363,10 @@ def total_reports_under_manager(spark: SparkSession, tables_dir: str) -> DataFra
     return hierarchy.total_reports_under_manager(_t(spark, tables_dir))
 
 
+def subtree_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.subtree_payroll(_t(spark, tables_dir), as_of=AS_OF_DATE)
+
+
 # Streams: each runs until it has caught up with the table, then its result is read back.
 
 def employment_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

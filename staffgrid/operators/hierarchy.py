@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffgrid.operators.relational import is_live
-from staffgrid.session import require_checkpoint_dir
+from staffgrid.session import reliable_checkpoint, require_checkpoint_dir
 
 
 def manager_edges(employee: DataFrame) -> DataFrame:
@@ -38,9 +38,10 @@ def manager_edges(employee: DataFrame) -> DataFrame:
     NULL, '' or unmatched. Edges never cross tenants.
     """
     nodes = employee.filter(is_live()).select("id", "organization_id_fk", "emp_no", "manager_empid")
-    holders = (nodes.filter(F.col("emp_no").isNotNull() & (F.col("emp_no") != ""))
-               .groupBy("organization_id_fk", "emp_no").agg(F.min("id").alias("manager_id"))
-               .withColumnRenamed("organization_id_fk", "_h_org").withColumnRenamed("emp_no", "_h_no"))
+    # Written out, so that the join can split a number that most employees name.
+    holders = reliable_checkpoint(nodes.filter(F.col("emp_no").isNotNull() & (F.col("emp_no") != ""))
+                                  .groupBy(F.col("organization_id_fk").alias("_h_org"), F.col("emp_no").alias("_h_no"))
+                                  .agg(F.min("id").alias("manager_id")))
     # Employees without a manager number would all share one join key.
     named = F.coalesce(F.col("manager_empid") != "", F.lit(False))
     reports = nodes.filter(named)
@@ -159,27 +160,33 @@ def _cycle_labels(edges: DataFrame, on_cycle: DataFrame) -> DataFrame:
     return state.join(sizes, "label").select("id", F.col("label").alias("cycle_id"), "cycle_length")
 
 
-def descendant_counts(edges: DataFrame, on_cycle: DataFrame) -> DataFrame:
-    """``id, below``: number of nodes below each node in the forest left after
-    removing the edges that leave cycle members.
+def descendant_sums(edges: DataFrame, on_cycle: DataFrame, values: DataFrame) -> DataFrame:
+    """``id`` and the sums of ``values`` (a row per ``id``, numbers or NULL) over the nodes below each node that has
+    any, in the forest left after removing the edges that leave cycle members.
 
     Uses ``x_(k+1)(u) = x_k(u) + sum of x_k(v) over v whose ancestor at
     distance 2^k is u``, with ``x_0`` the direct children, so ``log2(depth)``
     rounds suffice; the sums are partial aggregates keyed on the ancestor.
     """
+    names = [c for c in values.columns if c != "id"]
+    sums = [F.sum(c).cast(dict(values.dtypes)[c]).alias(c) for c in names]
     cyc = on_cycle.select(F.col("id").alias("_c")).withColumn("_on", F.lit(True))
     forest = edges.join(cyc, edges["id"] == cyc["_c"], "left").select(
         "id", F.when(F.col("_on").isNull(), F.col("manager_id")).alias("up"))
     rounds = _Rounds()
     ptr = rounds.keep(forest.filter(F.col("up").isNotNull()).select("id", F.col("up").alias("ptr")))
-    x = rounds.keep(ptr.groupBy(F.col("ptr").alias("id")).agg(F.count("*").alias("below")))
+    x = rounds.keep(ptr.join(values, "id", "left").groupBy(F.col("ptr").alias("id")).agg(*sums))
     while True:
-        pushed = ptr.join(x, "id").groupBy(F.col("ptr").alias("id")).agg(F.sum("below").alias("_add"))
-        x = rounds.keep(x.join(pushed, "id", "full").select(
-            "id", (F.coalesce("below", F.lit(0)) + F.coalesce("_add", F.lit(0))).alias("below")))
+        pushed = ptr.join(x, "id").select(F.col("ptr").alias("id"), *names)
+        x = rounds.keep(x.unionByName(pushed).groupBy("id").agg(*sums))
         look = ptr.select(F.col("id").alias("_w"), F.col("ptr").alias("_p"))
         ptr = rounds.keep(ptr.join(look, ptr["ptr"] == look["_w"]).select("id", F.col("_p").alias("ptr")))
         rounds.release(keep_last=4)
         if ptr.isEmpty():
             break
     return x
+
+
+def descendant_counts(edges: DataFrame, on_cycle: DataFrame) -> DataFrame:
+    """``id, below``: number of nodes below each node that has any (see :func:`descendant_sums`)."""
+    return descendant_sums(edges, on_cycle, edges.select("id", F.lit(1).cast("bigint").alias("below")))

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffgrid.functions.names import full_name
-from staffgrid.operators.relational import active_posting_state, is_live
+from staffgrid.operators.relational import active_posting_state, is_live, shift_by_code
 from staffgrid.operators.sequences import previous_value_in_order
 from staffgrid.sources.tables import Tables
 
@@ -191,6 +191,13 @@ def approx_most_changed_employees(t: Tables, support: float = 0.005) -> DataFram
         "employee_id_fk", "approx_changes", (F.col("approx_changes") / F.col("_n")).alias("share"))
 
 
+def pay_in_force(t: Tables, as_of: dt.date) -> DataFrame:
+    """``employee_id_fk`` and yearly ``pay`` (which may be NULL) of the undeleted pay row in force at a date."""
+    return t.employee_payscale.filter((F.col("is_deleted") == "N") & (F.col("effective_from") <= F.lit(as_of))).groupBy(
+        "employee_id_fk").agg(F.max(F.struct("effective_from", "id", "annual_salary")).alias("_pay")).select(
+        "employee_id_fk", F.col("_pay.annual_salary").alias("pay"))
+
+
 def payroll_cost_by_department(t: Tables, as_of: dt.date) -> DataFrame:
     """Yearly pay of live employees of status 1 or 2 per tenant and department, and how many are paid outside the
     salary band of their level.
@@ -198,9 +205,7 @@ def payroll_cost_by_department(t: Tables, as_of: dt.date) -> DataFrame:
     An employee's pay is the undeleted pay row in force at ``as_of``. Pay rows, departments and bands are reduced to
     one row per key before they meet the employees.
     """
-    pay = t.employee_payscale.filter((F.col("is_deleted") == "N") & (F.col("effective_from") <= F.lit(as_of))).groupBy(
-        "employee_id_fk").agg(F.max(F.struct("effective_from", "id", "annual_salary")).alias("_pay")).select(
-        "employee_id_fk", F.col("_pay.annual_salary").alias("pay"))
+    pay = pay_in_force(t, as_of)
     bands = t.organization_master_level.groupBy(
         F.col("organization_id_fk").alias("_b_org"), F.col("level_code").alias("_b_level")).agg(
         F.min(F.struct("min_salary", F.col("max_salary").isNull(), "max_salary")).alias("band"))
@@ -217,3 +222,46 @@ def payroll_cost_by_department(t: Tables, as_of: dt.date) -> DataFrame:
     return cost.join(names, F.col("department_code") == F.col("code"), "left").select(
         "organization_id_fk", "department_code", "department_name", "headcount", "paid_count", "annual_cost",
         "below_band", "above_band")
+
+
+HALF_HOURS = 48
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+_TIME = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+
+
+def _seconds(time: str) -> Column:
+    part = lambda start: F.substring(time, start, 2).cast("int")
+    return part(1) * 3600 + part(4) * 60 + part(7)
+
+
+def staff_on_duty(t: Tables) -> DataFrame:
+    """How many active employees are on duty in each office at every half hour of the week.
+
+    A shift runs from ``in_time`` to ``out_time``, into the next day if that is not later, on every weekday that is not
+    off. Employees are counted by office and shift first; only these few counts are spread over the half hours.
+    """
+    shifts = shift_by_code(t.organization_time_table, ["in_time", "out_time", "weekly_off_day", "shift_code", "in_grace_time"],
+                           tie_break=("in_grace_time", "shift_code")).where(F.col("in_time").rlike(_TIME) & F.col("out_time").rlike(_TIME))
+    staff = t.employee.filter(is_live() & (F.col("status") == 1)).select(
+        "id", "organization_id_fk", F.lower("shift").alias("_shift_key"))
+    offices = t.employee_location_mapping.join(t.employee_location, "location_code").select(
+        "employee_id_fk", F.col("id").alias("location_id"), F.col("name").alias("location_name")).distinct()
+    times = ["in_time", "out_time", "weekly_off_day"]
+    groups = staff.join(shifts, ["organization_id_fk", "_shift_key"]).join(
+        offices, staff["id"] == offices["employee_id_fk"]).groupBy("location_id", "location_name", *times).agg(
+        F.count("*").alias("staff"))
+
+    start, end = _seconds("in_time"), _seconds("out_time")
+    end = F.when(end > start, end).otherwise(end + 86_400)
+    first, last = F.floor(start / 1800), F.ceil(end / 1800) - 1
+    off = F.transform(F.split(F.lower(F.coalesce("weekly_off_day", F.lit(""))), ","), lambda d: F.trim(d))
+    days = F.filter(F.sequence(F.lit(0), F.lit(6)), lambda d: ~F.array_contains(off, F.lower(F.get(F.lit(WEEKDAYS), d))))
+    # A shift of a whole day may meet itself in a half hour, where its staff count once.
+    slots = F.array_distinct(F.flatten(F.transform(days, lambda d: F.transform(
+        F.sequence(first, last), lambda s: (s + d * HALF_HOURS) % (7 * HALF_HOURS)))))
+    on_duty = groups.select("location_id", "location_name", "staff", F.explode(slots).alias("slot")).groupBy(
+        "location_id", "location_name", "slot").agg(F.sum("staff").alias("staff"))
+    in_day = F.col("slot") % HALF_HOURS
+    return on_duty.select(
+        "location_id", "location_name", F.get(F.lit(WEEKDAYS), F.floor(F.col("slot") / HALF_HOURS).cast("int")).alias("weekday"),
+        F.format_string("%02d:%02d", F.floor(in_day / 2), in_day % 2 * 30).alias("half_hour"), "staff")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffgrid.operators.components import connected_components
@@ -11,6 +11,15 @@ from staffgrid.session import reliable_checkpoint
 from staffgrid.sources.tables import Tables
 
 
+#: Names with up to so many wrong, missing or additional characters may be the same.
+TYPING_ERRORS = 2
+
+
+def _identifiers() -> Column:
+    """The values that link records, by field: without spaces and in lower case."""
+    return F.array(*[F.lower(F.replace(F.col(c), F.lit(" "), F.lit(""))) for c in IDENTIFIER_FIELDS])
+
+
 def duplicate_person_groups(t: Tables) -> DataFrame:
     """Records of a tenant connected by shared contact details or identifiers, deleted records included.
 
@@ -21,8 +30,7 @@ def duplicate_person_groups(t: Tables) -> DataFrame:
     Every holder of a value is linked to the value's lowest id alone, so a value that many records hold costs one
     link a record, not one a pair.
     """
-    values = F.array(*[F.lower(F.replace(F.col(c), F.lit(" "), F.lit(""))) for c in IDENTIFIER_FIELDS])
-    held = t.employee.select("id", "organization_id_fk", F.posexplode(values).alias("field", "value")).filter(
+    held = t.employee.select("id", "organization_id_fk", F.posexplode(_identifiers()).alias("field", "value")).filter(
         F.col("value") != "")
     key = ["organization_id_fk", "field", "value"]
     # Written out, so that the join can split a value held by a large share of all records.
@@ -36,3 +44,44 @@ def duplicate_person_groups(t: Tables) -> DataFrame:
     return (records.join(groups, F.col("id") == F.col("node")).join(sizes, "component")
             .select("id", "organization_id_fk", F.col("component").alias("group_id"), "group_size",
                     F.transform("_fields", lambda i: F.get(names, i)).alias("linked_fields")))
+
+
+def _shortened(name: Column) -> Column:
+    """The name without each one of its characters."""
+    return F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.concat(
+        F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
+
+
+def misspelt_person_matches(t: Tables) -> DataFrame:
+    """Pairs of records of a tenant with one birth date and nearly one name that share no identifier.
+
+    Names are first and last name in lower case without outer spaces; ``distance`` counts the characters to insert,
+    delete or replace. Two names that are at most two apart have a form in common that lacks at most two characters of
+    each, so names meet by such forms instead of all with all. Records of equal names meet as one name.
+    """
+    part = [F.trim(F.lower(c)) for c in ("fname", "lname")]
+    named = t.employee.where((part[0] != "") & (part[1] != "") & F.col("dob").isNotNull()).select(
+        "id", "organization_id_fk", "dob", F.concat_ws(" ", *part).alias("name"), _identifiers().alias("held"))
+    key = ["organization_id_fk", "dob"]
+    # Written out, so that later joins can split a name or date that many records have.
+    names = reliable_checkpoint(named.groupBy(*key, "name").agg(F.count("*").alias("records")))
+    several = names.groupBy(*key).agg(F.count("*").alias("names")).where("names > 1").drop("names")
+    forms = F.array(F.array(F.col("name")), _shortened(F.col("name")),
+                    F.flatten(F.transform(_shortened(F.col("name")), _shortened)))
+    keyed = reliable_checkpoint(names.join(several, key, "left_semi").select(
+        *key, "name", F.explode(F.array_distinct(F.transform(F.flatten(forms), lambda form: F.xxhash64(form)))).alias("form")))
+    other = keyed.select(*key, "form", F.col("name").alias("other"))
+    close = keyed.join(other, [*key, "form"]).where("name < other").select(*key, "name", "other").distinct().withColumn(
+        "distance", F.levenshtein("name", "other", TYPING_ERRORS)).where("distance >= 0")
+    equal = names.where("records > 1").select(*key, "name", F.col("name").alias("other"), F.lit(0).alias("distance"))
+    near = reliable_checkpoint(close.unionByName(equal))
+    one = named.select(*key, "name", F.col("id").alias("id_1"), F.col("held").alias("held_1"))
+    two = named.select(*key, F.col("name").alias("other"), F.col("id").alias("id_2"), F.col("held").alias("held_2"))
+    shared = F.exists(F.arrays_zip("held_1", "held_2"), lambda v: F.coalesce((v["held_1"] == v["held_2"]) & (v["held_1"] != ""), F.lit(False)))
+    pairs = near.join(one, [*key, "name"]).join(two, [*key, "other"]).where(
+        ((F.col("distance") > 0) | (F.col("id_1") < F.col("id_2"))) & ~shared)
+    first = F.col("id_1") < F.col("id_2")
+    return pairs.select(
+        F.least("id_1", "id_2").alias("id_a"), F.greatest("id_1", "id_2").alias("id_b"), "organization_id_fk",
+        F.when(first, F.col("name")).otherwise(F.col("other")).alias("name_a"),
+        F.when(first, F.col("other")).otherwise(F.col("name")).alias("name_b"), "distance")
