@@ -1,31 +1,32 @@
 """Delete runs of lines that repeat earlier text, within a document or across documents.
 
 A run counts by its total length: a repeated run of ``RUN_CHARS`` characters is deleted whole, however many lines it
-has, and so is a shorter line that stands in the table often. What stands first in ``doc_id`` order is kept.
+has. What stands first in ``doc_id`` order is kept, so documents that come later never change what an earlier one loses.
 
 Every line opens a window, the shortest run from it that is long enough, and closes another, the shortest such run up
-to it. A repeated run of that length or more is exactly covered by the windows inside it, and each window is compared
-with its own first place. So a run is found whole even if its parts first stood in different documents, and no two
-documents need to be laid side by side.
+to it. The smallest line hash of a window is its fingerprint. Equal windows have equal fingerprints, so only windows
+whose fingerprint stands in several places can repeat. Those matches are extended to both sides of the fingerprint, to
+the borders of each window, and compared whole. Overlapping windows follow each other along a repeated run and cover it
+exactly, even if its parts first stood in different documents.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from staffgrid.session import reliable_checkpoint
+
 #: Characters from which a repeated run counts.
 RUN_CHARS = 40
-#: A shorter line with a letter is a run by itself if it stands in so many places.
-FREQUENT_LINE = 10
 
 
-def _lines(text: str) -> Column:
+def _lines(text: Column) -> Column:
     """The written lines of a text, each with the blank lines after it (the first also with those before)."""
     return F.split(text, r"\n(?=[^\n]*\S)", -1)
 
 
 def _windows(run_chars: int) -> Column:
-    """The windows of a text's ``lines``: start, number of lines, digest, and whether they are long enough."""
+    """The windows of a text's ``lines``: start, number of lines, digest, fingerprint and the line that it is of."""
     def reach(sizes: Column) -> Column:
         """How many of the sizes it takes to be long enough; NULL if all are too few."""
         start = F.struct(F.lit(0).alias("count"), F.lit(0).alias("chars"))
@@ -33,26 +34,25 @@ def _windows(run_chars: int) -> Column:
             F.struct((run["count"] + 1).alias("count"), (run["chars"] + size).alias("chars"))),
             lambda run: F.when(run["chars"] >= run_chars, run["count"]))
 
-    def window(start: Column, count: Column, enough: bool) -> Column:
+    def window(start: Column, count: Column) -> Column:
         digest = F.unhex(F.md5(F.array_join(F.slice("lines", start + 1, count), "\n").cast("binary")))
-        return F.when(count.isNotNull(), F.struct(start.alias("start"), count.alias("count"), digest.alias("digest"),
-                                                  F.lit(enough).alias("enough")))
+        hashes = F.slice("hashes", start + 1, count)
+        return F.when(count.isNotNull(), F.struct(
+            start.alias("start"), count.alias("count"), digest.alias("digest"), F.array_min(hashes).alias("fingerprint"),
+            (start + F.array_position(hashes, F.array_min(hashes))).alias("at")))
 
     def at(i: Column) -> Column:
-        line, one = F.get("lines", i), F.lit(1)
         # Every line has a character, so no window has more lines than it needs characters.
         before = F.least(i + 1, F.lit(run_chars))
         closing = reach(F.reverse(F.slice("sizes", i + 2 - before, before)))
-        short = F.array(window(i, reach(F.slice("sizes", i + 1, run_chars)), True),
-                        window(i + 1 - closing, closing, True),
-                        window(i, F.when(F.lower(line) != F.upper(line), one), False))
-        return F.when(F.get("sizes", i) >= run_chars, F.array(window(i, one, True))).otherwise(short)
+        both = F.array(window(i, reach(F.slice("sizes", i + 1, run_chars))), window(i + 1 - closing, closing))
+        return F.when(F.get("sizes", i) >= run_chars, F.array(window(i, F.lit(1)))).otherwise(both)
 
     every = F.flatten(F.transform(F.sequence(F.lit(0), F.size("lines") - 1), at))
-    return F.filter(every, lambda w: w.isNotNull())
+    return F.array_distinct(F.filter(every, lambda w: w.isNotNull()))
 
 
-def drop_repeated_lines(docs: DataFrame, run_chars: int = RUN_CHARS, frequent: int = FREQUENT_LINE) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, run_chars: int = RUN_CHARS) -> DataFrame:
     """The documents with repeated runs of lines deleted from ``text``, and how many lines went (``dropped_lines``).
 
     White space at the end of a line does not count, and blank lines go with the line before them. All rows and
@@ -61,29 +61,36 @@ def drop_repeated_lines(docs: DataFrame, run_chars: int = RUN_CHARS, frequent: i
     ``dropped_lines`` is replaced.
     """
     docs = docs.drop("dropped_lines")
-    written = F.transform(_lines("text"), lambda line: F.trim(line, F.lit(" \t\r\n\f\v")))
+    written = F.transform(_lines(F.col("text")), lambda line: F.trim(line, F.lit(" \t\r\n\f\v")))
     lines = docs.where("text is not null").select(
         F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("document"), written.alias("lines"))
-    sized = lines.withColumn("sizes", F.transform("lines", F.length))
-    windows = sized.select("document", F.explode(_windows(run_chars)).alias("w")).select("document", "w.*")
-    firsts = (windows.groupBy("digest", "enough")
-              .agg(F.min(F.struct("document", "start")).alias("first"), F.count("*").alias("copies"))
-              .where((F.col("copies") > 1) & (F.col("enough") | (F.col("copies") >= frequent)))
-              .select("digest", "enough", "first"))
-    later = windows.join(firsts, ["digest", "enough"]).where(F.struct("document", "start") != F.col("first"))
+    sized = lines.withColumns({"sizes": F.transform("lines", F.length), "hashes": F.transform("lines", lambda x: F.xxhash64(x))})
+    windows = reliable_checkpoint(sized.select("document", F.explode(_windows(run_chars)).alias("w")).select("document", "w.*"))
+
+    # Both summaries are written out, so that the joins can split a line that stands in very many places.
+    place = F.xxhash64("document", "at")
+    repeated = reliable_checkpoint(windows.groupBy("fingerprint").agg(F.min(place).alias("one"), F.max(place).alias("other"))
+                                   .where("one != other").select("fingerprint"))
+    matched = windows.join(repeated, "fingerprint", "left_semi")
+    firsts = reliable_checkpoint(matched.groupBy("digest").agg(
+        F.min(F.struct("document", "start")).alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
+    later = windows.join(firsts, "digest").where(F.struct("document", "start") != F.col("first"))
     runs = F.collect_set(F.sequence("start", F.col("start") + F.col("count") - 1))
-    gone = later.groupBy("document").agg(F.array_distinct(F.flatten(runs)).alias("gone_lines")).select(
-        F.col("document.doc_id").alias("gone_id"), F.col("document.text_key").alias("gone_key"), "gone_lines")
-    matched = docs.join(gone.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("gone_id"))
-                        & (F.xxhash64("text") == F.col("gone_key")), "left")
-    places = F.sequence(F.lit(0), F.size(_lines("text")) - 1)
+    gone = later.groupBy("document").agg(F.array_distinct(F.flatten(runs)).alias("lines"))
+
+    # Whole rows travel as one column, so that no name of theirs can clash.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    found = rows.join(gone.hint("shuffle_hash"), F.col("row.doc_id").eqNullSafe(F.col("document.doc_id"))
+                      & (F.xxhash64("row.text") == F.col("document.text_key")), "left")
+    text, places = F.col("row.text"), F.sequence(F.lit(0), F.size(_lines(F.col("row.text"))) - 1)
 
     def among(chosen: Column) -> Column:
         # The outer array has the split text alone, so that it is split once and not for every line.
-        return F.get(F.transform(F.array(_lines("text")), lambda own: F.transform(chosen, lambda i: F.get(own, i))), F.lit(0))
-
-    shorter = F.array_join(among(F.array_except(places, "gone_lines")), "\n")
-    deleted = F.size(F.split(F.array_join(among(F.col("gone_lines")), "\n"), "\n", -1))
-    columns = [F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(shorter).alias("text") if c == "text"
-               else F.col(f"`{c}`") for c in docs.columns]
-    return matched.select(*columns, F.when(F.col("gone_lines").isNull(), 0).otherwise(deleted).alias("dropped_lines"))
+        return F.get(F.transform(F.array(_lines(text)), lambda own: F.transform(chosen, lambda i: F.get(own, i))), F.lit(0))
+
+    whole = F.col("lines").isNull()
+    shorter = F.array_join(among(F.array_except(places, "lines")), "\n")
+    deleted = F.size(F.split(F.array_join(among(F.col("lines")), "\n"), "\n", -1))
+    result = found.select("row", F.when(whole, text).otherwise(shorter).alias("text"), F.when(whole, 0).otherwise(deleted).alias("deleted"))
+    return result.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns],
+                         F.col("deleted").alias("dropped_lines"))

@@ -13,12 +13,15 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from staffgrid.llm.ordering import with_running_total
+from staffgrid.llm.ordering import shuffle_partitions, with_running_total
 from staffgrid.llm.text_arrays import text_slices
 from staffgrid.session import reliable_checkpoint
 
 BLOCK_WORDS = 256
+#: Parts of the mix, each with its own draw from the sources.
+SHARDS = 64
 #: No source gives more words than this many times its size.
 MOST_PASSES = 3
 _ROUNDS = 4
@@ -113,7 +116,7 @@ def mix_slots(targets: DataFrame, shards: int, seed: int, block_words: int = BLO
         draw, "source string, block long, words long, passes long, shard int")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: int = 64, seed: int = 11,
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), shards: int = SHARDS, seed: int = 11,
                 block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of all documents. Returns the documents and the pieces of them that the mix takes.
 
@@ -157,23 +160,38 @@ def taken_words(planned: DataFrame, pieces: DataFrame) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
-def mixed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+def mixed_texts(docs: DataFrame, pieces: DataFrame, shards: int = SHARDS, seed: int = 11) -> DataFrame:
     """The mix as rows of ``docs``: each stretch of a document that a pass takes without a gap is a row with that
-    stretch as ``text``; other columns are repeated. Copies of a row all give the same stretches."""
-    spans = pieces.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(
-        F.sort_array(F.collect_list(F.struct("passes", "first_word", "words"))).alias("mix_spans"))
-    matched = docs.withColumn("text_hash", F.xxhash64("text")).join(spans.hint("shuffle_hash"), _same_document())
-    rows = matched.select(*[F.col(f"`{c}`") for c in docs.columns], "mix_spans")
-    return rows.mapInArrow(_cut_stretches, docs.schema)
+    stretch as ``text``; other columns are repeated. Copies of a row all give the same stretches.
+
+    Rows are dealt by the shard that was drawn for a stretch's first block and stand in random order there, so that
+    every part of the mix holds all sources in the drawn numbers.
+    """
+    # Whole rows travel as one column, so that no name of theirs can clash.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("own_id"),
+                       F.xxhash64("text").alias("own_text"))
+    spans = pieces.groupBy("doc_id", "text_hash").agg(
+        F.sort_array(F.collect_list(F.struct("passes", "first_word", "words", "shard"))).alias("spans"))
+    matched = rows.join(spans.hint("shuffle_hash"), F.col("own_id").eqNullSafe(F.col("doc_id"))
+                        & F.col("own_text").eqNullSafe(F.col("text_hash"))).select("row", "spans")
+    stretch = StructType([StructField("row", docs.schema), *[StructField(c, LongType()) for c in ("shard", "pass", "first_word")]])
+    place = F.xxhash64(F.lit(seed), F.col("row.doc_id"), "pass", "first_word")
+    # A shard is split over several tasks where there are more tasks than shards.
+    tasks = shuffle_partitions(docs)
+    parts = -(-tasks // shards)
+    task = (F.col("shard") * parts + F.pmod("place", F.lit(parts))) % tasks
+    return (matched.mapInArrow(_cut_stretches, stretch).withColumn("place", place)
+            .repartitionById(tasks, task.cast("int")).sortWithinPartitions("shard", "place")
+            .select(*[F.col(f"row.`{c}`") for c in docs.columns]))
 
 
 def _cut_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        at = batch.schema.get_field_index("text")
-        kept = [i for i in range(batch.num_columns) if batch.schema.field(i).name != "mix_spans"]
-        for texts in text_slices(batch.column("text")):
+        own = pa.RecordBatch.from_struct_array(batch.column("row"))
+        at = own.schema.get_field_index("text")
+        for texts in text_slices(own.column("text")):
             starts, ends, firsts = texts.words()
-            lists = batch.column("mix_spans").slice(texts.first_row, len(texts))
+            lists = batch.column("spans").slice(texts.first_row, len(texts))
             spans = lists.flatten()
             owner = np.repeat(np.arange(len(texts)), np.diff(np.asarray(lists.offsets)))
             turn, first, words = (spans.field(c).to_numpy() for c in ("passes", "first_word", "words"))
@@ -183,7 +201,9 @@ def _cut_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             tails = np.append(heads[1:], len(owner)) - 1
             begin = starts[firsts[owner[heads]] + first[heads]]
             end = ends[firsts[owner[tails]] + first[tails] + words[tails] - 1]
-            rows = batch.take(pa.array(texts.first_row + owner[heads]))
-            columns = [pa.array([texts.data[a:b].tobytes().decode() for a, b in zip(begin, end)], pa.string())
-                       if i == at else rows.column(i) for i in kept]
-            yield pa.RecordBatch.from_arrays(columns, [batch.schema.field(i).name for i in kept])
+            rows = own.take(pa.array(texts.first_row + owner[heads]))
+            stretches = pa.array([texts.data[a:b].tobytes().decode() for a, b in zip(begin, end)], pa.string())
+            rows = rows.set_column(at, own.schema.field(at), stretches)
+            shard = spans.field("shard").to_numpy()
+            yield pa.record_batch({"row": rows.to_struct_array(), **{name: pa.array(values[heads].astype(np.int64)) for name, values in
+                                                                     (("shard", shard), ("pass", turn), ("first_word", first))}})

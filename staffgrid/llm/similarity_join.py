@@ -85,9 +85,11 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "counts": pa.array([count_vector(s).tobytes() for s in sets], pa.binary())})
 
 
-def _tiled(members: DataFrame, group: str, node: str, seed: int) -> DataFrame:
-    """Cut large groups into tiles such that any two members meet in one. Adds ``tile``; small groups have one."""
-    sizes = members.groupBy(group).agg(F.count("*").alias("members")).where("members > 1")
+def _tiled(members: DataFrame, listed: DataFrame, group: str, node: str, seed: int) -> DataFrame:
+    """Cut large groups into tiles such that any two members meet in one. Adds ``tile``; small groups have one.
+    ``listed`` has a row for each member, too."""
+    # Written out, so that the join can split a group with very many members.
+    sizes = reliable_checkpoint(listed.groupBy(group).agg(F.count("*").alias("members")).where("members > 1"))
     parts = F.ceil(F.col("members") / TILE_MEMBERS).cast("int")
     part = F.pmod(F.xxhash64(F.lit(seed), node), F.col("parts")).cast("int")
 
@@ -214,14 +216,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = reliable_checkpoint(named.groupBy("digest", "n_shingles", "blocks", "counts").agg(
         F.min("doc_id").alias("set_id")))
     order = ["block", "tile", "n_shingles", "set_id"]
-    blocks = _tiled(sets.select(F.explode("blocks").alias("block"), "set_id"), "block", "set_id", 1)
+    in_blocks = sets.select(F.explode("blocks").alias("block"), "set_id")
+    blocks = _tiled(in_blocks, in_blocks, "block", "set_id", 1)
     dealt = (blocks.join(sets.select("set_id", "n_shingles", "counts"), "set_id")
              .repartition(shuffle_partitions(docs), "block", "tile").sortWithinPartitions(*order))
     clusters = connected_components(dealt.select(*order, "counts").mapInArrow(_candidates, "a long, b long"))
     clusters = reliable_checkpoint(clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")))
     members = (texts.join(clusters.hint("shuffle_hash"), F.col("doc_id") == F.col("set_id"))
                .select("set_id", "cluster", "text").mapInArrow(_sets, "set_id long, cluster long, shingles binary"))
-    compared = (_tiled(members, "cluster", "set_id", 2)
+    compared = (_tiled(members, clusters, "cluster", "set_id", 2)
                 .repartition(shuffle_partitions(docs), "cluster", "tile").sortWithinPartitions("cluster", "tile", "set_id"))
     links = compared.select("cluster", "tile", "set_id", "shingles").mapInArrow(_verified, "a long, b long")
     same_set = named.join(sets.select("digest", "n_shingles", "set_id"), ["digest", "n_shingles"]).select(

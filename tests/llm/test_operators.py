@@ -96,8 +96,6 @@ def without_repeats(texts):
         gone = set()
         for k, line in enumerate(lines):
             own = places[line.strip()]
-            if own[0] < (i, k) and len(own) >= line_dedup.FREQUENT_LINE and re.search(r"[^\W\d_]", line):
-                gone.add(k)
             for j, m in own[:own.index((i, k))]:
                 if not same(i, k - 1, j, m - 1):
                     end = next(n for n in range(1, len(lines) + 1) if not same(i, k + n, j, m + n))
@@ -113,7 +111,7 @@ def test_lines_match_extending_every_pair(docs, texts):
     assert sum(n for _, n in found.values()) > 0
 
 
-def test_repeated_runs_go_whole_whatever_their_lines(spark, monkeypatch):
+def test_repeated_runs_go_whole_whatever_their_lines(spark):
     # Made up for the test: letters stand for lines, long ones in capitals.
     line = {c: c * 9 for c in "abcdefgh"} | {c: c * 190 for c in "PQR"} | {"-": "", "z": "All rights reserved."}
     plans = ["aPbc", "dPbce", "QR", "fQRg", "gz", "hz"]
@@ -123,15 +121,21 @@ def test_repeated_runs_go_whole_whatever_their_lines(spark, monkeypatch):
     found = run(texts)
     assert found[1] == (f"{line['d']}\n{line['e']}", 3) and found[3] == (f"{line['f']}\n{line['g']}", 2)
     assert found[5] == (texts[5], 0)
-    found = run({i: f"{i}\n{line['z']}" for i in range(line_dedup.FREQUENT_LINE)})
-    assert [found[i][1] for i in sorted(found)] == [0] + [1] * (line_dedup.FREQUENT_LINE - 1)
+    assert all(n == 0 for _, n in run({i: f"{i}\n{line['z']}" for i in range(50)}).values())
     rng = random.Random(3)
-    texts = {i: "\n".join(line[rng.choice("abcdefghPQ-")] for _ in range(rng.randint(1, 12))) for i in range(60)}
-    for frequent in (10, 10_000):
-        monkeypatch.setattr(line_dedup, "FREQUENT_LINE", frequent)
-        rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
-                                              frequent=frequent).collect()
-        assert {r.doc_id: (r.text, r.dropped_lines) for r in rows} == without_repeats(texts)
+    plans = {i: "\n".join(line[rng.choice("abcdefghPQ-")] for _ in range(rng.randint(1, 12))) for i in range(60)}
+    found = run(plans)
+    assert found == without_repeats(plans)
+    # Documents that come later change nothing before them.
+    assert {i: r for i, r in run(plans | {i: plans[i % 60] for i in range(60, 400)}).items() if i < 60} == found
+
+
+def test_line_dedup_keeps_columns_whatever_their_names(spark):
+    names = ["lines", "document", "row", "gone_lines", "gone_id", "fingerprint", "a.b"]
+    rows = [(i, "one line that is long enough to count as a run", *names) for i in (1, 2)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    found = sorted(line_dedup.drop_repeated_lines(docs).collect())
+    assert [tuple(r) for r in found] == [(*rows[0], 0), (2, "", *names, 1)]
 
 
 def test_token_files_give_back_every_document(spark, docs, texts, tmp_path):
