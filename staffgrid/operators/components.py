@@ -25,10 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         # Larger neighbours of each node go to its smallest neighbour, then smaller ones do.
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        large = (both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .distinct())
-        down = large.groupBy("a").agg(F.min("b").alias("low"))
+        # Both minima are written out, so that the joins can split a node that most edges have.
+        smallest = reliable_checkpoint(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low")))
+        large = reliable_checkpoint(both.where("b > a").join(smallest, "a").select(
+            F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        down = reliable_checkpoint(large.groupBy("a").agg(F.min("b").alias("low")))
         small = (large.join(down, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(down.select("a", F.col("low").alias("b"))).distinct())
         edges = reliable_checkpoint(small)
