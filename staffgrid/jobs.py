@@ -12,17 +12,21 @@ take them as arguments.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staffgrid import schemas
 from staffgrid.operators.changes import ChangeResult
-from staffgrid.plans import analytics, attrition, changes, hierarchy, history, persons, quality, reports, validation
+from staffgrid.plans import (analytics, attrition, changes, hierarchy, history, persons, quality, reports, roster_refresh,
+                             table_keys, validation)
 from staffgrid.session import reliable_checkpoint
 from staffgrid.sources.export import as_json_documents, export_json_lines
 from staffgrid.sources.requests import load_change_requests, write_request_tables
 from staffgrid.sources.tables import Tables, table_glob
 from staffgrid.streaming import change_log as log_streams
-from staffgrid.streaming import ingest, processor
+from staffgrid.streaming import follow_up, ingest, processor
 from staffgrid.streaming.common import run_until_caught_up, scratch_dir
 from staffgrid.streaming.versions import TableVersions
 
@@ -242,6 +246,28 @@ def edit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.edit_sessions(_t(spark, tables_dir), _requests(spark, tables_dir))
 
 
+def discover_table_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    found = [table_keys.smallest_keys(t.table(name)).select(F.lit(name).alias("table_name"), "*") for name in schemas.TABLES]
+    return reduce(DataFrame.unionByName, found)
+
+
+def refresh_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the roster, apply the detail, status and delete requests, and bring the roster up to date."""
+    t, run = _t(spark, tables_dir), scratch_dir(spark, "refresh_roster")
+    reports.employee_roster(t).write.parquet(f"{run}/stored")
+    requests = reliable_checkpoint(_requests(spark, tables_dir, "update_personal_details", "update_work_details", "update_status", "delete"))
+    after = t
+    for step in (changes.apply_personal_changes, changes.apply_work_changes, changes.apply_status_changes, changes.soft_delete_employees):
+        paths = step(after, requests, AS_OF_TIME).write(f"{run}/{step.__name__}")
+        for name in schemas.TABLES.keys() & paths.keys():
+            after = after.with_table(name, spark.read.parquet(paths[name]))
+    stored = spark.read.parquet(f"{run}/stored")
+    changed = reliable_checkpoint(roster_refresh.roster_changes(stored, t, after))
+    roster_refresh.refreshed_roster(stored, changed).write.parquet(f"{run}/refreshed")
+    return changed
+
+
 def staff_on_duty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.staff_on_duty(_t(spark, tables_dir))
 
@@ -390,6 +416,13 @@ def request_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_ingested_requests(spark, f"{run}/out")
 
 
+def suspension_reminders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = scratch_dir(spark, "suspension_reminders")
+    run_until_caught_up(follow_up.start_status_history_stream(
+        spark, table_glob(tables_dir, "employee_change_log"), f"{run}/out", f"{run}/checkpoint"))
+    return follow_up.suspension_reminders(follow_up.read_status_history(spark, f"{run}/out"), _t(spark, tables_dir).employee, AS_OF_TIME)
+
+
 FINAL_EMPLOYEE = [
     "id", "organization_id_fk", "emp_no", "fname", "mname", "lname", "gender", "dob", "mobile", "email", "email_office",
     "address_current", "address_permanent", "aadhaar_no", "pan_no", "uan_no", "esic_no", "bank_name", "bank_accnt_no",

@@ -54,7 +54,8 @@ def _with_manager(df: DataFrame, employee: DataFrame, columns: dict[str, str],
     share of a table), they join on their own id under a flag no person row
     carries, so they spread over all partitions and still find no match.
     """
-    people = people_by_number(employee, list(columns))
+    # Written out, so that the join can split a number that very many employees name.
+    people = reliable_checkpoint(people_by_number(employee, list(columns)))
     people = people.select(
         F.col("organization_id_fk").alias("_m_org"), F.lit(False).alias("_m_alone"),
         F.col("emp_no").alias("_m_no"), *[F.col(src).alias(dst) for src, dst in columns.items()],

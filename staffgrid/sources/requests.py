@@ -22,11 +22,10 @@ FORM = "application/x-www-form-urlencoded"
 EMPTY_BODY = "empty body"
 MALFORMED_BODY = "malformed body"
 
-# JSON text up to a number outside quotes, and that number; an object without nested values; a likely fraction.
+# JSON text up to a number outside quotes, and that number; a number that Spark may write in another way.
 JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 NUMBER_AFTER_TEXT = rf'\G([^"0-9-]*+(?:{JSON_STRING}[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
-FLAT_OBJECT = rf'^\s*\{{[^"\[{{]*+(?:{JSON_STRING}[^"\[{{]*+)*+\z'
-FRACTION = r"[0-9][.eE]"
+REWRITTEN_NUMBER = r"[0-9][.eE]|-0"
 
 ENDPOINTS = ("add", "update_personal_details", "update_work_details", "update_salary_details", "update_status",
              "assign_team_member", "remove_team_member", "delete")
@@ -56,16 +55,23 @@ def _form_pairs(body: Column) -> Column:
 
 
 def _one_json_object(body: Column) -> Column:
-    """The members of a body that is exactly one valid JSON object, else NULL.
+    """The (key, value) members of a body that is exactly one valid JSON object, else NULL.
 
-    Read as a list with an empty object after the body, a body with anything behind its object has another length
-    or does not parse. Spark rewrites fractions (1.50 as 1.5), so the numbers of a valid body without nested values
-    are quoted to keep their text; beside nested values they are left as Spark writes them.
+    Spark's parser ignores what follows the first whole value. So the body is read as an item of a list and as a member
+    of an object, each with something behind it. Text that closes one of the two early is not valid in the other.
+
+    Spark also rewrites some numbers (1.50 as 1.5). With all numbers in quotes they keep their text, and nested values
+    are taken from the body as it is.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    both = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), "array<map<string,string>>", strict)
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), "array<map<string,string>>", strict)
+    held = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), "body map<string,string>, end string", strict)
     quoted = F.from_json(F.regexp_replace(body, NUMBER_AFTER_TEXT, '$1"$2"'), "map<string,string>", strict)
-    return F.when(F.size(both) == 2, F.when(body.rlike(FRACTION) & body.rlike(FLAT_OBJECT), quoted).otherwise(both[0]))
+    members = F.map_entries(listed[0])
+    as_written = F.zip_with(members, F.map_entries(quoted), lambda plain, text: F.struct(
+        plain["key"].alias("key"), F.when(text["value"].rlike("^-?[0-9]"), text["value"]).otherwise(plain["value"]).alias("value")))
+    return F.when((F.size(listed) == 2) & held["body"].isNotNull() & (held["end"] == "1"),
+                  F.when(body.rlike(REWRITTEN_NUMBER), as_written).otherwise(members))
 
 
 def parse_requests(raw: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     form_ok = F.col("_pairs").isNotNull() & ~F.exists("_pairs", lambda kv: kv["key"].isNull() | kv["value"].isNull())
     reason = (F.when(F.col("_blank"), F.lit(EMPTY_BODY))
               .when(~F.coalesce(json_ok | form_ok, F.lit(False)), F.lit(MALFORMED_BODY)))
-    entries = F.when(json_ok, F.map_entries("_json")).when(form_ok, F.col("_pairs"))
+    entries = F.when(json_ok, F.col("_json")).when(form_ok, F.col("_pairs"))
     return staged.select(
         "request_seq", "endpoint", "received_at",
         F.when(reason.isNull(), _last_key_wins(entries)).cast("map<string,string>").alias("fields"),

@@ -96,10 +96,24 @@ def test_numbers_keep_their_text(spark):
     rows = frame(spark, "change_requests", [request(i, "delete", b) for i, b in enumerate(bodies)])
     got = {r.request_seq: r.fields for r in load_change_requests(rows).collect()}
     assert got == {0: {"a": "1.50", "b": 'x 2.0, " 3.10'}, 1: {"a": "1e5", "b": "-0.10"},
-                   2: {"a": "12345678901234567890.5"}, 3: {"a": "2.5", "b": '{"c":[1,2]}'}}
+                   2: {"a": "12345678901234567890.5"}, 3: {"a": "2.50", "b": '{"c":[1,2]}'}}
 
 
 def test_form_pieces_without_a_key_are_left_out(spark):
     rows = frame(spark, "change_requests", [request(1, "delete", "a=1&=2&b&", FORM), request(2, "delete", "=%zz", FORM)])
     got = {r.request_seq: r.fields for r in load_change_requests(rows).collect()}
     assert got == {1: {"a": "1", "b": ""}, 2: None}
+
+
+def test_text_after_the_object_never_closes_the_wrapper(spark):
+    bodies = ['{"a":1},{}]}', '{"a":1},{}]', '{"a":1},"end":1}', '{"a":1}}', '{"a":1}]', '{"a":1},"end":1},{}]', '{"a":1} {"b":2}']
+    got = parsed(spark, [request(i, "delete", body) for i, body in enumerate(bodies)])
+    assert all(v == (None, "malformed body") for v in got.values())
+
+
+def test_numbers_beside_nested_values_keep_their_text(spark):
+    bodies = {1: '{"a":1.50,"b":[1]}', 2: '{"a":1e5,"o":{"k":"1.0"},"s":"2.0"}', 3: '{"a":-0,"t":"[1.5]","a2":-0.0}'}
+    got = parsed(spark, [request(i, "delete", body) for i, body in bodies.items()])
+    assert got[1][0] == {"a": "1.50", "b": "[1]"}
+    assert got[2][0] == {"a": "1e5", "o": '{"k":"1.0"}', "s": "2.0"}
+    assert got[3][0] == {"a": "-0", "t": "[1.5]", "a2": "-0.0"}
