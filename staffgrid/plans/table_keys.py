@@ -22,8 +22,8 @@ def _counts(rows: DataFrame, sets: list[tuple[int, ...]], together: int, count:
 
 def _identifying(rows: DataFrame, sets: list[tuple[int, ...]], many: int) -> list[tuple[int, ...]]:
     """The sets in whose columns no two of ``many`` rows agree."""
-    estimates = _counts(rows, sets, ESTIMATED, lambda own: F.approx_count_distinct(F.xxhash64(own), 0.03))
-    # The estimate of a key lies further off with a chance under one in 10^9.
+    estimates = _counts(rows, sets, ESTIMATED, lambda own: F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(own))))
+    # The estimate of a key lies further off with a chance under one in a billion.
     likely = [own for own, n in zip(sets, estimates) if n >= 0.8 * many]
     return [own for own, n in zip(likely, _counts(rows, likely, COUNTED, F.count_distinct)) if n == many]
 
