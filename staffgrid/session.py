@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+#: Spark's local property that names the folder of intermediate results of the work at hand.
+_INTERMEDIATE = "staffgrid.intermediate.folder"
+
 # Settings every job assumes; a cluster deployment sets them in its own config.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -62,6 +69,31 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def _path(spark: SparkSession, folder: str):
+    """A Hadoop path and its file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+@contextmanager
+def intermediate_results(spark: SparkSession) -> Iterator[None]:
+    """Delete what :func:`reliable_checkpoint` writes inside the block when the block ends.
+
+    For work that repeats in an application without end, such as micro-batches. Nothing built on those results may be
+    used afterwards. Threads started through Spark's ``inheritable_thread_target`` belong to the block.
+    """
+    context = spark.sparkContext
+    before = context.getLocalProperty(_INTERMEDIATE)
+    folder = f"{require_checkpoint_dir(spark).rstrip('/')}/intermediate/{uuid.uuid4().hex}"
+    context.setLocalProperty(_INTERMEDIATE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_INTERMEDIATE, before)
+        path, files = _path(spark, folder)
+        files.delete(path, True)
+
+
 def reliable_checkpoint(df):
     """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
 
@@ -71,12 +103,13 @@ def reliable_checkpoint(df):
     files, not the source tables), and, unlike ``DataFrame.checkpoint``, the
     new relation carries no constraints inherited from the old plan, which
     keeps planning of wide projections built on top of it fast. The folder is
-    removed when the application ends.
+    removed when the application ends, or the block of :func:`intermediate_results` around it.
     """
-    import uuid
     spark = df.sparkSession
-    path = f"{require_checkpoint_dir(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    block = spark.sparkContext.getLocalProperty(_INTERMEDIATE)
+    path = f"{block or require_checkpoint_dir(spark).rstrip('/') + '/materialized'}/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    if not block:
+        folder, files = _path(spark, path)
+        files.deleteOnExit(folder)
     return spark.read.parquet(path)
