@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from staffgrid import schemas
 from staffgrid.operators.changes import ChangeResult
-from staffgrid.plans import (analytics, attrition, changes, hierarchy, history, persons, quality, reports, roster_refresh,
-                             table_keys, validation)
+from staffgrid.plans import (analytics, attrition, changes, hierarchy, history, persons, pseudonyms, quality, reports,
+                             roster_refresh, table_keys, validation)
 from staffgrid.session import reliable_checkpoint
 from staffgrid.sources.export import as_json_documents, export_json_lines
 from staffgrid.sources.requests import load_change_requests, write_request_tables
@@ -451,5 +451,13 @@ def export_employees_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return as_json_documents(employee)
 
 
+def pseudonymized_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the tables with personal data for testers under a sample key, and return the employees. Real copies need
+    a secret key of their own."""
+    copied = pseudonyms.write_pseudonymized_tables(
+        _t(spark, tables_dir), "sample key", scratch_dir(spark, "pseudonymized_tables"))
+    return copied.select("id", "organization_id_fk", *pseudonyms.PERSONAL_COLUMNS)
+
+
 def attrition_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attrition.attrition_risk_scores(_t(spark, tables_dir), as_of=AS_OF_DATE)
