@@ -311,10 +311,11 @@ def identifier_search(t: Tables, organization_id: int, search_by: str, value: st
         raise ValueError(f"search_by must be one of {', '.join(SEARCHABLE_IDENTIFIERS)}")
     emp = t.employee.filter(is_live() & (F.col("organization_id_fk") == organization_id)
                             & (F.lower(F.col(search_by)) == F.lower(F.lit(value))))
-    offices = (t.employee_location_mapping.select("employee_id_fk", "location_code")
+    wanted = emp.select(F.col("id").alias("employee_id_fk"))
+    offices = (t.employee_location_mapping.select("employee_id_fk", "location_code").join(wanted, "employee_id_fk", "left_semi")
                .join(t.employee_location.select("location_code", F.col("name").alias("_loc_name")), "location_code")
                .groupBy("employee_id_fk").agg(sorted_distinct_list(F.col("_loc_name")).alias("office_locations")))
-    rules = rule_codes_by_employee(t.employee_rule_mapping, alias="rule_codes")
+    rules = rule_codes_by_employee(t.employee_rule_mapping.join(wanted, "employee_id_fk", "left_semi"), alias="rule_codes")
     shifts = shift_by_code(t.organization_time_table, ["shift_name", "in_time", "out_time"],
                            tie_break=("shift_name", "in_time")).withColumnRenamed("organization_id_fk", "_s_org")
     out = (emp.join(offices, emp["id"] == offices["employee_id_fk"], "left").drop("employee_id_fk")

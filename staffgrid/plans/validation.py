@@ -9,9 +9,9 @@ many stored employees cannot skew the join.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffgrid.functions import rules as R
@@ -206,14 +206,15 @@ def validate_status_requests(requests: DataFrame) -> DataFrame:
 
 
 def validate_key_requests(requests: DataFrame) -> DataFrame:
-    """Assign, remove and delete requests checked on their key fields, by endpoint."""
-    parts = []
+    """Assign, remove and delete requests checked on their key fields, by endpoint, in one pass."""
+    table = request_fields(requests, list(KEY_FIELDS_BY_ENDPOINT), list(KEY_RULES), keep=("request_seq", "endpoint"))
+    found = F.lit(None)
     for endpoint, names in KEY_FIELDS_BY_ENDPOINT.items():
-        parts.append(_validate(requests, endpoint, [KEY_RULES[n] for n in names]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        failed, errors = R.apply_rules([KEY_RULES[n] for n in names], lambda c: F.coalesce(F.col(c), F.lit("")))
+        found = F.when(F.col("endpoint") == endpoint, F.struct(
+            failed.alias("failed_fields"), errors.alias("errors"))).otherwise(found)
+    return table.select("request_seq", found.alias("_found")).select(
+        "request_seq", (F.size("_found.failed_fields") == 0).alias("valid"), "_found.failed_fields", "_found.errors")
 
 
 DOB_FUTURE = "Date of birth cannot be a future date."
@@ -221,42 +222,46 @@ PROBATION_BEFORE_JOINING = "Probation period end date cannot be earlier than dat
 LEAVING_FUTURE = "Date of leaving cannot be a future date."
 
 
+def date_failure(value_of: Callable[[str], Column], as_of: dt.date) -> Column:
+    """The first calendar check that an onboarding, work or status request fails, as ``(failed_check, message)``, else NULL.
+
+    ``value_of(name)`` gives a field's text; the request's ``endpoint`` is read from the row.
+    """
+    def text(field: str) -> Column:
+        return F.coalesce(value_of(field), F.lit(""))
+
+    def date(field: str) -> Column:
+        return parse_iso_date(value_of(field))
+
+    def fail(code: str, message: str | Column) -> Column:
+        return F.struct(F.lit(code).alias("failed_check"),
+                        (F.lit(message) if isinstance(message, str) else message).alias("message"))
+
+    def unreadable(field: str) -> Column:
+        return (text(field) != "") & date(field).isNull()
+
+    def invalid(field: str) -> Column:
+        return F.format_string(f"Invalid {field}: %s. Please provide a valid date.", value_of(field))
+
+    hire, work, status = [F.col("endpoint") == e for e in ("add", "update_work_details", "update_status")]
+    return (F.when(hire & unreadable("dob"), fail("dob_invalid", invalid("dob")))
+            .when(hire & (date("dob") > F.lit(as_of)), fail("dob_future", DOB_FUTURE))
+            .when(work & unreadable("date_of_joining"), fail("joining_invalid", invalid("date_of_joining")))
+            .when(work & unreadable("probation_period_end_date"),
+                  fail("probation_invalid", invalid("probation_period_end_date")))
+            .when((hire | work) & (date("probation_period_end_date") < date("date_of_joining")),
+                  fail("probation_before_joining", PROBATION_BEFORE_JOINING))
+            .when(status & text("status").isin("3", "4") & (date("date_of_leaving") > F.lit(as_of)),
+                  fail("leaving_future", LEAVING_FUTURE)))
+
+
 def check_request_dates(requests: DataFrame, as_of: dt.date) -> DataFrame:
     """First failing calendar check of onboarding, work and status requests, else NULL."""
     names = ["dob", "date_of_joining", "probation_period_end_date", "status", "date_of_leaving"]
     table = request_fields(requests, ["add", "update_work_details", "update_status"], names,
                            keep=("request_seq", "endpoint"))
-    today = F.lit(as_of)
-
-    def given(c):
-        return F.coalesce(F.col(c), F.lit("")) != ""
-
-    def parsed(c):
-        return parse_iso_date(F.col(c))
-
-    ep = F.col("endpoint")
-    is_add, is_work, is_status = ep == "add", ep == "update_work_details", ep == "update_status"
-    both_valid = parsed("date_of_joining").isNotNull() & parsed("probation_period_end_date").isNotNull()
-    prob_before = both_valid & (parsed("probation_period_end_date") < parsed("date_of_joining"))
-    dob_bad = given("dob") & parsed("dob").isNull()
-    join_bad = given("date_of_joining") & parsed("date_of_joining").isNull()
-    prob_bad = given("probation_period_end_date") & parsed("probation_period_end_date").isNull()
-    leaving_future = (F.col("status").isin("3", "4") & (parsed("date_of_leaving") > today))
-    def fail(code: str, message):
-        msg = F.lit(message) if isinstance(message, str) else message
-        return F.struct(F.lit(code).alias("c"), msg.alias("m"))
-
-    def invalid(field: str):
-        return F.format_string(f"Invalid {field}: %s. Please provide a valid date.", F.col(field))
-
-    check = (F.when(is_add & dob_bad, fail("dob_invalid", invalid("dob")))
-             .when(is_add & (parsed("dob") > today), fail("dob_future", DOB_FUTURE))
-             .when(is_work & join_bad, fail("joining_invalid", invalid("date_of_joining")))
-             .when(is_work & prob_bad, fail("probation_invalid", invalid("probation_period_end_date")))
-             .when((is_add | is_work) & prob_before, fail("probation_before_joining", PROBATION_BEFORE_JOINING))
-             .when(is_status & F.coalesce(leaving_future, F.lit(False)), fail("leaving_future", LEAVING_FUTURE)))
-    return table.select("request_seq", "endpoint", check.alias("_c")).select(
-        "request_seq", "endpoint", F.col("_c.c").alias("failed_check"), F.col("_c.m").alias("message"))
+    return table.select("request_seq", "endpoint", date_failure(F.col, as_of).alias("_c")).select(
+        "request_seq", "endpoint", "_c.*")
 
 
 CLAIM_FIELDS = ["emp_no", "mobile", "email", "aadhaar_no", "uan_no", "esic_no", "pan_no"]
