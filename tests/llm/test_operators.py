@@ -254,14 +254,15 @@ def test_shards_are_gapless_and_grow_into_the_new_one_only(docs, texts, tmp_path
     assert sorted(rows) == sorted(shard_places(docs.repartition(7), tmp_path, 5, bucket_bytes=20_000).collect())
 
 
-def test_written_shards_hold_every_row_in_order(spark, docs, tmp_path):
+@pytest.mark.parametrize("at_once", [4000, 5])
+def test_written_shards_hold_every_row_in_order(spark, docs, tmp_path, at_once):
     rows = docs.union(docs.where("doc_id < 30")).union(docs.where("doc_id < 9").withColumn("doc_id", F.lit(None)))
     path = tmp_path / "shards"
-    written = sharding.write_shards(rows, str(path), 3, bucket_bytes=20_000)
+    written = sharding.write_shards(rows, str(path), 3, bucket_bytes=20_000, buckets_at_once=at_once)
     own = [c for c in docs.columns if c != "shard"]
     assert Counter(written.select(own).collect()) == Counter(rows.select(own).collect())
     for folder in path.glob("shard=*"):
-        slots = [r.slot for file in sorted(folder.glob("part-*")) for r in spark.read.parquet(str(file)).collect()]
+        slots = [r.slot for file in sorted(folder.rglob("part-*")) for r in spark.read.parquet(str(file)).collect()]
         assert slots == list(range(len(slots)))
 
 
