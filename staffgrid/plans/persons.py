@@ -13,6 +13,9 @@ from staffgrid.sources.tables import Tables
 
 #: Names with up to so many wrong, missing or additional characters may be the same.
 TYPING_ERRORS = 2
+#: Up to so many names with one birth date in a tenant are compared all with all. That costs a name no more than its
+#: shortened forms would, of which there are over a hundred, each a row to shuffle.
+FEW_NAMES = 1000
 
 
 def _identifiers() -> Column:
@@ -56,8 +59,9 @@ def misspelt_person_matches(t: Tables) -> DataFrame:
     """Pairs of records of a tenant with one birth date and nearly one name that share no identifier.
 
     Names are first and last name in lower case without outer spaces; ``distance`` counts the characters to insert,
-    delete or replace. Two names that are at most two apart have a form in common that lacks at most two characters of
-    each, so names meet by such forms instead of all with all. Records of equal names meet as one name.
+    delete or replace. Names of a birth date that few share are compared all with all. Where many share it, names meet by
+    their forms that lack at most two characters: two names at most two apart have such a form in common. Records of
+    equal names meet as one name.
     """
     part = [F.trim(F.lower(c)) for c in ("fname", "lname")]
     named = t.employee.where((part[0] != "") & (part[1] != "") & F.col("dob").isNotNull()).select(
@@ -65,14 +69,21 @@ def misspelt_person_matches(t: Tables) -> DataFrame:
     key = ["organization_id_fk", "dob"]
     # Written out, so that later joins can split a name or date that many records have.
     names = reliable_checkpoint(named.groupBy(*key, "name").agg(F.count("*").alias("records")))
-    several = names.groupBy(*key).agg(F.count("*").alias("names")).where("names > 1").drop("names")
+    sizes = reliable_checkpoint(names.groupBy(*key).agg(F.count("*").alias("names")).where("names > 1"))
+    distance = F.levenshtein("name", "other", TYPING_ERRORS)
+    few = names.join(sizes.where(F.col("names") <= FEW_NAMES), key, "left_semi").select(*key, "name")
+    other = few.select(*[F.col(c).alias(f"_{c}") for c in key], F.col("name").alias("other"))
+    # The distance is part of the join, so that only pairs of similar names leave it.
+    met = few.join(other, (few["organization_id_fk"] == other["_organization_id_fk"]) & (few["dob"] == other["_dob"])
+                   & (F.col("name") < F.col("other")) & (F.abs(F.length("name") - F.length("other")) <= TYPING_ERRORS)
+                   & (distance >= 0)).select(*key, "name", "other")
     forms = F.array(F.array(F.col("name")), _shortened(F.col("name")),
                     F.flatten(F.transform(_shortened(F.col("name")), _shortened)))
-    keyed = reliable_checkpoint(names.join(several, key, "left_semi").select(
+    keyed = reliable_checkpoint(names.join(sizes.where(F.col("names") > FEW_NAMES), key, "left_semi").select(
         *key, "name", F.explode(F.array_distinct(F.transform(F.flatten(forms), lambda form: F.xxhash64(form)))).alias("form")))
     other = keyed.select(*key, "form", F.col("name").alias("other"))
-    close = keyed.join(other, [*key, "form"]).where("name < other").select(*key, "name", "other").distinct().withColumn(
-        "distance", F.levenshtein("name", "other", TYPING_ERRORS)).where("distance >= 0")
+    close = keyed.join(other, [*key, "form"]).where("name < other").select(*key, "name", "other").distinct().unionByName(
+        met).withColumn("distance", distance).where("distance >= 0")
     equal = names.where("records > 1").select(*key, "name", F.col("name").alias("other"), F.lit(0).alias("distance"))
     near = reliable_checkpoint(close.unionByName(equal))
     one = named.select(*key, "name", F.col("id").alias("id_1"), F.col("held").alias("held_1"))

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from staffgrid.plans import history, persons, reports
+from staffgrid.session import reliable_checkpoint
 from staffgrid.sources.tables import Tables
 from tests import tiny
 from tests.conftest import data_root
@@ -94,6 +95,27 @@ def test_duplicate_records_follow_chains_within_a_tenant(spark):
     assert not persons.duplicate_person_groups(tiny.tables(spark)).collect()
 
 
+def test_misspelt_names_meet_without_a_row_for_each_shortened_form(spark, monkeypatch):
+    # Made-up names with up to three wrong characters, on two birth dates.
+    people = [tiny.employee(i, fname=f"Name{i % 7}{'x' * (i % 4)}", lname=f"Family{i % 5}", dob=dt.date(1990, 1, 1 + i % 2))
+              for i in range(1, 61)]
+    t = tiny.tables(spark, employee=people)
+    written = []
+
+    def counted(df):
+        out = reliable_checkpoint(df)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(persons, "reliable_checkpoint", counted)
+    found = sorted(map(tuple, persons.misspelt_person_matches(t).collect()))
+    pairs = len(people) * (len(people) - 1) // 2
+    assert found and max(written) < pairs
+    # The way for dates that many names share finds the same.
+    monkeypatch.setattr(persons, "FEW_NAMES", 1)
+    assert sorted(map(tuple, persons.misspelt_person_matches(t).collect())) == found
+
+
 def test_completeness_messages_under_filters(spark):
     rows = [tiny.employee(1, aadhaar_no="", employee_type="F"), tiny.employee(2, aadhaar_no=None, employee_type="P"),
             tiny.employee(3, posting_location="Pune", employee_type="F"), tiny.employee(4, 2, employee_type="P")]
